@@ -47,26 +47,22 @@ def plain_double_text(value: Column) -> Column:
     notation with at least one fractional digit (``100.0``, ``-5.5``,
     ``0.00001``, ``12345678.9``); null stays null.
 
-    Spark prints doubles like Java: shortest digits, but in scientific
-    notation below 1e-3 and from 1e7 up. The exponent is folded back into a
-    plain decimal point here.
+    Spark turns a double into a decimal through its shortest text, so a
+    decimal cast with enough scale prints exactly those digits; trailing
+    zeros are then trimmed. Doubles from 1e16 up are whole numbers. Values
+    below 1e-20 in magnitude, which plain notation would spell with over 37
+    digits, keep Spark's scientific text.
     """
-    s = value.cast("string")
-    sci = r"^(-?)([0-9]+)\.?([0-9]*)E(-?[0-9]+)$"
-    sign = F.regexp_extract(s, sci, 1)
-    whole = F.regexp_extract(s, sci, 2)
-    frac = F.regexp_extract(s, sci, 3)
-    exp = F.regexp_extract(s, sci, 4).try_cast("int")
-    digits = F.regexp_replace(F.concat(whole, frac), r"0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    point = F.length(whole) + exp
-    n = F.length(digits)
-    big = F.concat(digits, F.repeat(F.lit("0"), F.greatest(point - n, F.lit(0))), F.lit(".0"))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    mid = F.concat(digits.substr(F.lit(1), point), F.lit("."),
-                   digits.substr(point + F.lit(1), n - point))
-    plain = F.when(point >= n, big).when(point <= 0, small).otherwise(mid)
-    return F.when(s.rlike(sci), F.concat(sign, plain)).otherwise(s)
+    mag = F.abs(value)
+
+    def trimmed(text: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", ".0")
+    whole = F.concat(value.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))
+    mid = trimmed(value.try_cast("decimal(38,18)").cast("string"))
+    small = trimmed(value.try_cast("decimal(38,37)").cast("string"))
+    plain = (F.when(mag >= F.lit(1e16), whole).when(mag >= F.lit(1.0), mid)
+             .when((mag >= F.lit(1e-20)) | (mag == F.lit(0.0)), small))
+    return F.coalesce(plain, value.cast("string"))
 
 
 def integer_text(value: Column) -> Column:

@@ -95,3 +95,47 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 def typed_tables(lines: DataFrame) -> dict[str, DataFrame]:
     return {tag: parse_table(lines, tag) for tag in TABLE_TAGS}
+
+
+# Characters a text value may not hold in a replay line: the field delimiter
+# and line breaks.
+FORBIDDEN_CHARACTERS = r"[|\n\r]"
+
+
+def first_forbidden_column(tag: str) -> Column:
+    """Name of the first text column (in table order) holding a delimiter or
+    a line break; null when the row can be written."""
+    out = F.lit(None).cast("string")
+    for name, kind in reversed(LAYOUTS[tag]):
+        if kind == "string":
+            out = F.when(F.col(name).rlike(FORBIDDEN_CHARACTERS), F.lit(name)).otherwise(out)
+    return out
+
+
+def serialize_fields(tag: str) -> Column:
+    """A row's fields in table order joined by pipes: text verbatim, null as
+    empty, doubles as plain shortest decimals, dates as yyyy-MM-dd."""
+    from rivulet.functions.numbers import value_text
+    return F.concat_ws("|", *[F.coalesce(value_text(F.col(name), kind), F.lit(""))
+                              for name, kind in LAYOUTS[tag]])
+
+
+def replay_payload(tag: str, slice_col: Column) -> Column:
+    """``fields|slice|table`` for a row of ``tag``."""
+    return F.concat_ws("|", serialize_fields(tag), slice_col.cast("string"), F.lit(tag))
+
+
+def parse_inline(df: DataFrame, line_col: str, tag: str, prefix: str) -> DataFrame:
+    """Parse ``line_col`` of each row as a ``tag`` line in place: adds
+    ``<prefix>ok`` (the line is valid) and ``<prefix><column>`` typed values."""
+    cols = LAYOUTS[tag]
+    fields_name = f"{prefix}fields"
+    payload = unquote(F.col(line_col))
+    d = df.withColumn(fields_name, split_fields(payload))
+    fields = F.col(fields_name)
+    ok = ((last_field(payload) == tag) & (F.size(fields) == field_count(tag))
+          & _values_ok(fields, tag))
+    d = d.withColumn(f"{prefix}ok", ok)
+    for i, (name, kind) in enumerate(cols):
+        d = d.withColumn(f"{prefix}{name}", typed_field(F.get(fields, i), kind)[0])
+    return d.drop(fields_name)

@@ -47,8 +47,13 @@ def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 4)) if isinstance(v, float)
-                 else (1, str(v)) for v in row)
+    def one(v):
+        if v is None:
+            return (0, 0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, 0, round(float(v), 4))
+        return (1, 1, str(v))
+    return tuple(one(v) for v in row)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-6):

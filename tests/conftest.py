@@ -16,7 +16,8 @@ def scale_dir(name: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", app_name="rivulet-tests", shuffle_partitions=8)
+    session = build_session(master="local[4]", app_name="rivulet-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         # Tests run on one machine, so a local scratch folder is fine here.
