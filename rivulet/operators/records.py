@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.numbers import typed_field
-from rivulet.functions.text import last_field, split_fields, unquote
+from rivulet.functions.numbers import DATE_FORMAT
+from rivulet.functions.text import PIPE_RE, last_field, strip_trailing_delimiters, unquote
 from rivulet.sources.tables import LAYOUTS, TABLE_TAGS
 
 # Slice tags a replay line may carry (percent of the data).
@@ -47,28 +47,92 @@ def demux(lines: DataFrame) -> DataFrame:
             .select("line_no", "table_name", "payload"))
 
 
-def _values_ok(fields: Column, tag: str) -> Column:
-    cols = LAYOUTS[tag]
-    ok = F.get(fields, len(cols)).isin(*SLICE_TAGS) & (F.get(fields, 0) != F.lit(""))
-    for i, (_, kind) in enumerate(cols):
-        ok = ok & typed_field(F.get(fields, i), kind)[1]
-    return ok
+# Regex spelling of each field type inside a replay line (no delimiters).
+FIELD_PATTERNS = {
+    "int": r"-?[0-9]+",
+    "bigint": r"-?[0-9]+",
+    "double": r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "string": r"[^|]*",
+}
+
+
+def line_pattern(tag: str) -> str:
+    """One anchored regex that a valid ``tag`` line (after unquoting and
+    dropping trailing empty fields) matches: typed fields in table order,
+    the first one non-empty, then a slice tag and the table tag."""
+    parts = []
+    for i, (_, kind) in enumerate(LAYOUTS[tag]):
+        body = FIELD_PATTERNS[kind]
+        if i == 0:
+            parts.append(body if kind != "string" else "[^|]+")
+        elif kind == "string":
+            parts.append(body)
+        else:
+            parts.append(f"(?:{body})?")
+    slices = "|".join(SLICE_TAGS)
+    return "^" + r"\|".join(parts) + rf"\|(?:{slices})\|{tag}$"
+
+
+def _kinds(tag: str) -> Column:
+    return F.array(*[F.lit(kind) for _, kind in LAYOUTS[tag]])
+
+
+def _fields_fit(fields: Column, kinds: Column) -> Column:
+    """Every integer field fits its type and every date field is a real
+    calendar day; fields were already checked against the line pattern.
+    One lambda over the fields keeps the generated code small."""
+    def fits(f: Column, kind: Column) -> Column:
+        return (kind.isNull() | (f == F.lit(""))
+                | ~kind.isin("int", "bigint", "date")
+                | ((kind == "int") & f.try_cast("int").isNotNull())
+                | ((kind == "bigint") & f.try_cast("bigint").isNotNull())
+                | ((kind == "date")
+                   & F.call_function("try_to_date", f, F.lit(DATE_FORMAT)).isNotNull()))
+    return F.forall(F.zip_with(fields, kinds, fits), lambda ok: ok)
+
+
+def _values_ok(stripped: Column, fields: Column, tag: str) -> Column:
+    """The line matches its table's pattern, and every integer fits its type
+    and every date is a real calendar day (what a pattern cannot check)."""
+    return stripped.rlike(line_pattern(tag)) & _fields_fit(fields, _kinds(tag))
 
 
 def line_status(lines: DataFrame) -> DataFrame:
     """Add ``reason``: null for a valid line, else the first check it fails."""
-    df = with_payload(lines).withColumn("_fields", split_fields(F.col("payload")))
+    df = (with_payload(lines)
+          .withColumn("_stripped", strip_trailing_delimiters(F.col("payload")))
+          .withColumn("_fields", F.split(F.col("_stripped"), PIPE_RE, -1)))
     tag = F.col("table_name")
     count = F.size("_fields")
     count_ok = F.lit(False)
-    values_ok = F.lit(False)
+    pattern_ok = F.lit(False)
+    kinds = F.lit(None).cast("array<string>")
     for t in TABLE_TAGS:
         count_ok = F.when(tag == t, count == field_count(t)).otherwise(count_ok)
-        values_ok = F.when(tag == t, _values_ok(F.col("_fields"), t)).otherwise(values_ok)
+        pattern_ok = F.when(tag == t, F.col("_stripped").rlike(line_pattern(t))
+                            ).otherwise(pattern_ok)
+        kinds = F.when(tag == t, _kinds(t)).otherwise(kinds)
+    values_ok = pattern_ok & _fields_fit(F.col("_fields"), kinds)
     reason = (F.when(~tag.isin(*TABLE_TAGS), F.lit(REASON_UNKNOWN_TAG))
                .when(~count_ok, F.lit(REASON_FIELD_COUNT))
                .when(~values_ok, F.lit(REASON_BAD_VALUE)))
-    return df.withColumn("reason", reason)
+    return df.withColumn("reason", reason).drop("_stripped")
+
+
+def _typed_values(fields: Column, tag: str) -> list[tuple[str, Column]]:
+    """``(name, typed column)`` from the fields of a line known to be valid."""
+    out = []
+    for i, (name, kind) in enumerate(LAYOUTS[tag]):
+        f = F.get(fields, i)
+        if kind == "string":
+            value = F.nullif(f, F.lit(""))
+        elif kind == "date":
+            value = F.call_function("try_to_date", F.nullif(f, F.lit("")), F.lit(DATE_FORMAT))
+        else:
+            value = F.nullif(f, F.lit("")).try_cast(kind)
+        out.append((name, value))
+    return out
 
 
 def parse_table(lines: DataFrame, tag: str) -> DataFrame:
@@ -77,14 +141,12 @@ def parse_table(lines: DataFrame, tag: str) -> DataFrame:
     cols = LAYOUTS[tag]
     df = (with_payload(lines)
           .where(F.col("table_name") == tag)
-          .withColumn("_fields", split_fields(F.col("payload")))
-          .where(F.size("_fields") == field_count(tag)))
-    fields = F.col("_fields")
-    df = df.where(_values_ok(fields, tag))
-    typed = [typed_field(F.get(fields, i), kind)[0].alias(name)
-             for i, (name, kind) in enumerate(cols)]
+          .withColumn("_stripped", strip_trailing_delimiters(F.col("payload")))
+          .withColumn("_fields", F.split(F.col("_stripped"), PIPE_RE, -1)))
+    df = df.where(_values_ok(F.col("_stripped"), F.col("_fields"), tag))
     return df.select(F.col("line_no"),
-                     F.get(fields, len(cols)).cast("int").alias("slice"), *typed)
+                     F.get(F.col("_fields"), len(cols)).cast("int").alias("slice"),
+                     *[v.alias(n) for n, v in _typed_values(F.col("_fields"), tag)])
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -128,14 +190,11 @@ def replay_payload(tag: str, slice_col: Column) -> Column:
 def parse_inline(df: DataFrame, line_col: str, tag: str, prefix: str) -> DataFrame:
     """Parse ``line_col`` of each row as a ``tag`` line in place: adds
     ``<prefix>ok`` (the line is valid) and ``<prefix><column>`` typed values."""
-    cols = LAYOUTS[tag]
-    fields_name = f"{prefix}fields"
     payload = unquote(F.col(line_col))
-    d = df.withColumn(fields_name, split_fields(payload))
-    fields = F.col(fields_name)
-    ok = ((last_field(payload) == tag) & (F.size(fields) == field_count(tag))
-          & _values_ok(fields, tag))
-    d = d.withColumn(f"{prefix}ok", ok)
-    for i, (name, kind) in enumerate(cols):
-        d = d.withColumn(f"{prefix}{name}", typed_field(F.get(fields, i), kind)[0])
-    return d.drop(fields_name)
+    d = (df.withColumn(f"{prefix}stripped", strip_trailing_delimiters(payload))
+           .withColumn(f"{prefix}fields", F.split(F.col(f"{prefix}stripped"), PIPE_RE, -1)))
+    fields = F.col(f"{prefix}fields")
+    d = d.withColumn(f"{prefix}ok", _values_ok(F.col(f"{prefix}stripped"), fields, tag))
+    for name, value in _typed_values(fields, tag):
+        d = d.withColumn(f"{prefix}{name}", value)
+    return d.drop(f"{prefix}fields", f"{prefix}stripped")
