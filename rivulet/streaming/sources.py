@@ -8,18 +8,21 @@ from rivulet.sources.tables import LAYOUTS, REPLAY_LINES_SCHEMA, SOURCE_TABLES,
 
 
 def stream_parquet(spark: SparkSession, folder: str, file_glob: str, schema: str,
-                   max_files: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` whose names match ``file_glob``, as a stream."""
+                   max_files: int | None = None, recursive: bool = False) -> DataFrame:
+    """Parquet files of ``folder`` whose names match ``file_glob``, as a
+    stream; with ``recursive``, files in subfolders too."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(folder)
 
 
 def stream_replay_lines(spark: SparkSession, folder: str, file_glob: str = "replay_lines*.parquet",
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, recursive: bool = False) -> DataFrame:
     """Replay lines ``line_no, line`` as a stream."""
-    return stream_parquet(spark, folder, file_glob, REPLAY_LINES_SCHEMA, max_files)
+    return stream_parquet(spark, folder, file_glob, REPLAY_LINES_SCHEMA, max_files, recursive)
 
 
 def stream_source(spark: SparkSession, folder: str, tag: str) -> DataFrame:
