@@ -76,3 +76,15 @@ JOIN l ON l.l_orderkey = o.o_orderkey AND l.slice <= p.pct
 WHERE n_name = 'CANADA' AND o_orderdate = DATE '1995-02-06' AND l_returnflag = 'R'
 GROUP BY p.pct, c_custkey, c_name, c_acctbal, c_phone, n_name
 """
+
+COMPOSITE_KEY_COLLISIONS_SQL = """
+WITH g AS (
+  SELECT DISTINCT c_custkey, c_name, c_acctbal, c_phone, n_name, c_address, c_comment
+  FROM src_customer c JOIN src_nation n ON c.c_nationkey = n.n_nationkey)
+SELECT coalesce(CAST(c_custkey AS VARCHAR), 'null') || coalesce(c_name, 'null')
+       || coalesce(CAST(c_acctbal AS VARCHAR), 'null') || coalesce(c_phone, 'null')
+       || coalesce(n_name, 'null') || coalesce(c_address, 'null') || coalesce(c_comment, 'null')
+       AS composite_key,
+       COUNT(*) AS group_count, MIN(c_custkey) AS min_custkey, MAX(c_custkey) AS max_custkey
+FROM g GROUP BY composite_key HAVING COUNT(*) >= 2
+"""

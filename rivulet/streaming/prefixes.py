@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import records
 from rivulet.plans.replay_checks import read_replay
 from rivulet.streaming.replay_jobs import read_current, start_current_revenue
+from rivulet.streaming.sources import partitions_while_starting, state_partitions
 
 PERCENTS = [25, 50, 75, 100]
 PREFIX_GROUP = ["c_custkey", "c_name", "c_acctbal", "c_phone", "n_name"]
@@ -32,13 +33,18 @@ def run_prefixes(spark: SparkSession, lines: DataFrame, work: str,
     the end on ``work/checkpoint``, stop, record the totals; repeat."""
     sliced = slice_of_line(lines)
     recorded = None
+    n_state = None
     for pct in PERCENTS:
         (sliced.where(F.col("pct") == pct).select("line_no", "line").orderBy("line_no")
          .write.mode("overwrite").parquet(f"{work}/source/step{pct:03d}"))
-        q = start_current_revenue(spark, f"{work}/source", f"{work}/out", f"{work}/checkpoint",
-                                  group=PREFIX_GROUP, nation_name=nation_name,
-                                  order_day=order_day, orders_since=None, flag=flag,
-                                  file_glob="*.parquet", recursive=True)
+        # the first start fixes the state partitions; sized for the whole input
+        n_state = n_state or state_partitions(spark, f"{work}/source", "step*")
+        with partitions_while_starting(spark, n_state):
+            q = start_current_revenue(spark, f"{work}/source", f"{work}/out",
+                                      f"{work}/checkpoint", group=PREFIX_GROUP,
+                                      nation_name=nation_name, order_day=order_day,
+                                      orders_since=None, flag=flag, file_glob="*.parquet",
+                                      recursive=True)
         q.awaitTermination()
         q.stop()
         totals = read_current(spark, f"{work}/out", PREFIX_GROUP) if _has_output(

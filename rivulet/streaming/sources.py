@@ -33,3 +33,49 @@ def stream_source(spark: SparkSession, folder: str, tag: str) -> DataFrame:
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     """Text files as a stream of lines (``value``)."""
     return spark.readStream.text(folder)
+
+
+# Input bytes per state partition when a streaming job sizes its own state.
+BYTES_PER_STATE_PARTITION = 64 << 20
+
+
+def input_bytes(spark: SparkSession, folder: str, file_glob: str) -> int:
+    """Total size of the files of ``folder`` matching ``file_glob``."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return 0
+    statuses = fs.globStatus(sc._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_glob}"))
+    total = 0
+    for status in statuses or []:
+        total += fs.getContentSummary(status.getPath()).getLength()
+    return total
+
+
+def state_partitions(spark: SparkSession, folder: str, file_glob: str) -> int:
+    """State partitions for a stream over ``folder``: one per 64 MiB of
+    input, at least one, at most ``spark.sql.shuffle.partitions``. The count
+    is fixed in the checkpoint when a query first starts."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = -(-input_bytes(spark, folder, file_glob) // BYTES_PER_STATE_PARTITION)
+    return max(1, min(cap, wanted))
+
+
+class partitions_while_starting:
+    """Use ``n`` shuffle partitions while a streaming query is planned and
+    started, then restore the session setting."""
+
+    def __init__(self, spark: SparkSession, n: int | None):
+        self.spark, self.n, self.old = spark, n, None
+
+    def __enter__(self):
+        if self.n:
+            self.old = self.spark.conf.get("spark.sql.shuffle.partitions")
+            self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+        return self
+
+    def __exit__(self, *exc):
+        if self.old is not None:
+            self.spark.conf.set("spark.sql.shuffle.partitions", self.old)
+        return False

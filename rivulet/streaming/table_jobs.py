@@ -18,7 +18,7 @@ from rivulet.operators import joins as J
 from rivulet.sources.tables import TABLE_TAGS
 from rivulet.streaming.replay_jobs import GROUP_TYPES, REVENUE_GROUP
 from rivulet.streaming.running import running_updates
-from rivulet.streaming.sources import stream_source
+from rivulet.streaming.sources import partitions_while_starting, state_partitions, stream_source
 
 # Rows of four table streams carry no arrival number; within a micro-batch a
 # group's rows are numbered in this order.
@@ -65,7 +65,8 @@ def final_totals(spark: SparkSession, target: str) -> DataFrame:
 def _run(spark: SparkSession, folder: str, name: str, **filters) -> DataFrame:
     from rivulet.session import work_dir
     w = work_dir(spark, name)
-    q = start_table_streams(spark, folder, f"{w}/out", f"{w}/checkpoint", **filters)
+    with partitions_while_starting(spark, state_partitions(spark, folder, "src_*.parquet")):
+        q = start_table_streams(spark, folder, f"{w}/out", f"{w}/checkpoint", **filters)
     q.awaitTermination()
     return final_totals(spark, f"{w}/out")
 

@@ -16,6 +16,7 @@ CASES = [
     (P.revenue_at_prefixes, S.REVENUE_AT_PREFIXES_SQL),
     (Q.source_orphan_keys, S.SOURCE_ORPHAN_KEYS_SQL),
     (Q.source_duplicate_rows, S.SOURCE_DUPLICATE_ROWS_SQL),
+    (Q.composite_key_collisions, S.COMPOSITE_KEY_COLLISIONS_SQL),
 ]
 
 
