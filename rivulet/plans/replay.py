@@ -32,31 +32,41 @@ def _line_number(tag: str):
     return F.col("l_linenumber") if tag == "lineitem" else F.lit(None).cast("int")
 
 
-def with_slices(table: DataFrame, tag: str) -> DataFrame:
-    """Add ``slice`` (25, 50, 75 or 100) to every row of a source table:
-    four contiguous quarters in key order, earlier ones one row larger on
-    remainders. Rows equal in key are copies, so their order is immaterial."""
-    numbered = number_rows(table, SLICE_ORDER[tag], out="_row_no")
-    total = numbered.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    part = slice_index(F.col("_row_no"), F.lit(total))
-    return numbered.withColumn("slice", ((part + 1) * 25).cast("int")).drop("_row_no")
+def _slice_keys(tag: str) -> list:
+    """``k1, k2``: the slicing key of a table as two common columns."""
+    keys = SLICE_ORDER[tag]
+    k1 = F.col(keys[0]).cast("bigint").alias("k1")
+    k2 = (F.col(keys[1]).cast("int") if len(keys) > 1 else F.lit(0)).alias("k2")
+    return [k1, k2]
+
+
+def slice_union(parts: DataFrame) -> DataFrame:
+    """Add ``slice`` to the rows of several tables at once.
+
+    ``parts`` holds ``table_name, k1, k2`` and any payload. One numbering in
+    ``(table_name, k1, k2)`` order covers all tables; each table's first
+    number and size come from a table with one row per table, which is
+    broadcast back."""
+    numbered = number_rows(parts, ["table_name", "k1", "k2"], out="_row_no")
+    bounds = numbered.groupBy("table_name").agg(F.min("_row_no").alias("_start"),
+                                                F.count(F.lit(1)).alias("_n"))
+    with_bounds = numbered.join(F.broadcast(bounds), "table_name")
+    part = slice_index(F.col("_row_no") - F.col("_start"), F.col("_n"))
+    return (with_bounds.withColumn("slice", ((part + 1) * 25).cast("int"))
+            .drop("_row_no", "_start", "_n"))
 
 
 def slice_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct source row with its slice and number of copies there."""
-    out = None
+    parts = None
     for tag, table in read_sources(spark, folder).items():
         first = LAYOUTS[tag][0][0]
-        keyed = table.select(F.col(first).cast("bigint").alias("first_key"),
-                             _line_number(tag).alias("line_number"),
-                             *[c for c in SLICE_ORDER[tag]])
-        part = (with_slices(keyed, tag)
-                .groupBy("first_key", "line_number", "slice")
-                .agg(F.count(F.lit(1)).alias("copies"))
-                .select(F.lit(tag).alias("table_name"), "first_key", "line_number", "slice",
-                        "copies"))
-        out = part if out is None else out.unionByName(part)
-    return out
+        part = table.select(F.lit(tag).alias("table_name"), *_slice_keys(tag),
+                            F.col(first).cast("bigint").alias("first_key"),
+                            _line_number(tag).alias("line_number"))
+        parts = part if parts is None else parts.unionByName(part)
+    return (slice_union(parts).groupBy("table_name", "first_key", "line_number", "slice")
+            .agg(F.count(F.lit(1)).alias("copies")))
 
 
 def prefix_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,20 +105,23 @@ def serialize_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def replay_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """``(lines, rejects)``: every writable source row as ``table_name, slice,
     line`` (one row per copy), and the rows set aside because a value holds
-    a delimiter or line break."""
-    lines, rejects = None, None
+    a delimiter or line break. All four tables are sliced in one numbering."""
+    parts = None
     for tag, table in read_sources(spark, folder).items():
-        sliced = with_slices(table, tag).withColumn(
-            "_bad", records.first_forbidden_column(tag))
-        good = sliced.where(F.col("_bad").isNull()).select(
-            F.lit(tag).alias("table_name"), "slice",
-            csv_wrap(records.replay_payload(tag, F.col("slice"))).alias("line"))
         first = LAYOUTS[tag][0][0]
-        bad = sliced.where(F.col("_bad").isNotNull()).select(
-            F.lit(tag).alias("table_name"), F.col(first).cast("bigint").alias("first_key"),
-            _line_number(tag).alias("line_number"), F.col("_bad").alias("column_name"))
-        lines = good if lines is None else lines.unionByName(good)
-        rejects = bad if rejects is None else rejects.unionByName(bad)
+        part = table.select(F.lit(tag).alias("table_name"), *_slice_keys(tag),
+                            records.serialize_fields(tag).alias("_fields"),
+                            records.first_forbidden_column(tag).alias("column_name"),
+                            F.col(first).cast("bigint").alias("first_key"),
+                            _line_number(tag).alias("line_number"))
+        parts = part if parts is None else parts.unionByName(part)
+    sliced = slice_union(parts)
+    payload = F.concat_ws("|", F.col("_fields"), F.col("slice").cast("string"),
+                          F.col("table_name"))
+    lines = sliced.where(F.col("column_name").isNull()).select(
+        "table_name", "slice", csv_wrap(payload).alias("line"))
+    rejects = sliced.where(F.col("column_name").isNotNull()).select(
+        "table_name", "first_key", "line_number", "column_name")
     return lines, rejects
 
 
@@ -182,14 +195,26 @@ def replay_roundtrip_diff(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _cumulative_copies(table: DataFrame, tag: str, keep: list[str]) -> DataFrame:
-    """Distinct rows (``keep`` columns) with ``w25 .. w100``: how many of their
-    copies fall in the first 1, 2, 3 or 4 quarters."""
-    sliced = with_slices(table, tag)
-    per = sliced.groupBy(*keep, "slice").agg(F.count(F.lit(1)).alias("_c"))
-    return per.groupBy(*keep).agg(*[
-        F.sum(F.when(F.col("slice") <= p, F.col("_c")).otherwise(F.lit(0))).alias(f"w{p}")
-        for p in PERCENTS])
+def _prefix_weights(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and distinct row (``k1, k2`` and ``k3``, a hash of the whole
+    row): ``w25 .. w100``, how many of its copies fall in the first 1, 2, 3
+    or 4 quarters. Only keys and hashes are shuffled for the numbering."""
+    parts = None
+    for tag, table in tables.items():
+        part = table.select(F.lit(tag).alias("table_name"), *_slice_keys(tag),
+                            F.xxhash64(*table.columns).alias("k3"))
+        parts = part if parts is None else parts.unionByName(part)
+    sliced = slice_union(parts)
+    return sliced.groupBy("table_name", "k1", "k2", "k3").agg(*[
+        F.sum(F.when(F.col("slice") <= p, 1).otherwise(0)).alias(f"w{p}") for p in PERCENTS])
+
+
+def _cumulative_copies(table: DataFrame, tag: str, keep: list[str],
+                       weights: DataFrame) -> DataFrame:
+    """Distinct rows of ``table`` (``keep`` columns) with their prefix weights."""
+    keyed = table.select(*keep, *_slice_keys(tag), F.xxhash64(*table.columns).alias("k3"))
+    w = weights.where(F.col("table_name") == tag).drop("table_name")
+    return keyed.distinct().join(w, ["k1", "k2", "k3"]).drop("k1", "k2", "k3")
 
 
 def revenue_at_prefixes(spark: SparkSession, folder: str, nation_name: str = NATION_NAME,
@@ -211,7 +236,8 @@ def revenue_at_prefixes(spark: SparkSession, folder: str, nation_name: str = NAT
         "lineitem": ["l_orderkey", "l_linenumber", "l_extendedprice", "l_discount",
                      "l_returnflag"],
     }
-    weighted = {tag: _cumulative_copies(t[tag], tag, keep[tag]) for tag in TABLE_TAGS}
+    weights = _prefix_weights(t)
+    weighted = {tag: _cumulative_copies(t[tag], tag, keep[tag], weights) for tag in TABLE_TAGS}
     n = J.filter_nation(weighted["nation"], nation_name).select(
         "n_nationkey", "n_name", *[F.col(f"w{p}").alias(f"n{p}") for p in PERCENTS])
     c = weighted["customer"].select(
