@@ -62,7 +62,10 @@ def plain_double_text(value: Column) -> Column:
     small = trimmed(value.try_cast("decimal(38,37)").cast("string"))
     plain = (F.when(mag >= F.lit(1e16), whole).when(mag >= F.lit(1.0), mid)
              .when((mag >= F.lit(1e-20)) | (mag == F.lit(0.0)), small))
-    return F.coalesce(plain, value.cast("string"))
+    text = value.cast("string")
+    # Spark's own text is already plain for most values; only an exponent
+    # needs the decimal route.
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 def integer_text(value: Column) -> Column:
