@@ -2,6 +2,10 @@
 window functions over the whole of each key (fine for checking small
 tables; the jobs themselves scan in bounded chunks)."""
 
+from rivulet.plans.replay_sql import parse_sql
+
+_TYPED = f"n AS ({parse_sql('nation')}), c AS ({parse_sql('customer')})"
+
 _UNION = """
 SELECT order_ref AS k, seq, 'left' AS side, order_ref, source, CAST(NULL AS VARCHAR) AS status,
        amount FROM app_payments WHERE order_ref IS NOT NULL
@@ -110,3 +114,21 @@ ROUTE_UNROUTED_SQL = """
 SELECT route, COUNT(*) AS row_count, MIN(seq) AS first_seq FROM route_rows
 WHERE route IS NULL OR route NOT IN (0, 1) GROUP BY route
 """
+
+NATION_CUSTOMER_MATCH_LATEST_SQL = f"""
+WITH {_TYPED},
+u AS (SELECT n_nationkey AS k, line_no, 'left' AS side FROM n WHERE n_nationkey IS NOT NULL
+      UNION ALL
+      SELECT c_nationkey, line_no, 'right' FROM c WHERE c_nationkey IS NOT NULL),
+kept AS (SELECT k, arg_min(side, line_no) AS kept_side FROM u GROUP BY k),
+m AS (SELECT u.*, (SELECT MAX(s.line_no) FROM u s JOIN kept ks ON ks.k = s.k
+                   WHERE s.k = u.k AND s.side = ks.kept_side AND s.line_no < u.line_no) AS partner
+      FROM u JOIN kept USING (k) WHERE u.side <> kept.kept_side),
+p AS (SELECT CASE WHEN side = 'left' THEN line_no ELSE partner END AS nation_line_no,
+             CASE WHEN side = 'left' THEN partner ELSE line_no END AS customer_line_no,
+             side AS trigger_side
+      FROM m WHERE partner IS NOT NULL)
+SELECT n.n_nationkey, n.n_name, c.c_custkey, c.c_name, c.c_acctbal, p.nation_line_no,
+       p.customer_line_no, p.trigger_side
+FROM p JOIN n ON n.line_no = p.nation_line_no JOIN c ON c.line_no = p.customer_line_no
+"""
