@@ -43,3 +43,17 @@ def test_removing_repeats_keeps_compaction(spark, sf):
     a = spark_rows(compact_max(kept, P.GROUP))
     b = spark_rows(P.compact_changelog(spark, sf))
     assert_same_rows(a[list(b.columns)], b)
+
+
+def test_changelog_csv_round_trip_and_written_comparison(spark, sf, tmp_path):
+    from rivulet.sources.sinks import changelog_csv_options
+    log = P.read_result_log(spark, sf)
+    five = ["c_custkey", "c_name", "revenue", "c_acctbal", "n_name"]
+    log.orderBy("line_no").select(*five).coalesce(1).write.options(
+        **changelog_csv_options()).csv(str(tmp_path / "log"))
+    back = P.read_changelog_csv(spark, str(tmp_path / "log"))
+    assert back.columns == five + ["line_no"]
+    assert_same_rows(spark_rows(back.select(*five)), spark_rows(log.select(*five)))
+    P.write_reconciliation(spark, sf, str(tmp_path / "cmp"))
+    written = spark_rows(spark.read.parquet(str(tmp_path / "cmp")))
+    assert_same_rows(written, spark_rows(P.reconcile_stream_batch(spark, sf)))
