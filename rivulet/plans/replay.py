@@ -115,7 +115,9 @@ def replay_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
                             F.col(first).cast("bigint").alias("first_key"),
                             _line_number(tag).alias("line_number"))
         parts = part if parts is None else parts.unionByName(part)
-    sliced = slice_union(parts)
+    # Serialising is the costly step and range partitioning reads its input
+    # twice (to sample bounds, then to shuffle): materialise it once.
+    sliced = slice_union(parts.checkpoint(eager=True))
     payload = F.concat_ws("|", F.col("_fields"), F.col("slice").cast("string"),
                           F.col("table_name"))
     lines = sliced.where(F.col("column_name").isNull()).select(
