@@ -88,3 +88,34 @@ SELECT coalesce(CAST(c_custkey AS VARCHAR), 'null') || coalesce(c_name, 'null')
        COUNT(*) AS group_count, MIN(c_custkey) AS min_custkey, MAX(c_custkey) AS max_custkey
 FROM g GROUP BY composite_key HAVING COUNT(*) >= 2
 """
+
+
+def _roundtrip_sql(tag: str) -> str:
+    from rivulet.plans.replay_sql import parse_sql
+    cols = LAYOUTS[tag]
+    text = []
+    for name, kind in cols:
+        v = f"strftime({name}, '%Y-%m-%d')" if kind == "date" else f"CAST({name} AS VARCHAR)"
+        text.append(f"coalesce({v}, '')")
+    payload = " || '|' || ".join(text) + f" || '|25|{tag}'"
+    same = " AND ".join(f"d.{n} IS NOT DISTINCT FROM p.{n}" for n, _ in cols)
+    names = ", ".join(n for n, _ in cols)
+    line_number = "d.l_linenumber" if tag == "lineitem" else "CAST(NULL AS INTEGER)"
+    return f"""
+WITH d AS (
+  SELECT *, ROW_NUMBER() OVER () AS rid, ({_first_bad(tag)}) IS NOT NULL AS bad,
+         CASE WHEN strpos({payload}, ',') > 0
+              THEN '"' || replace({payload}, '"', '""') || '"' ELSE {payload} END AS line
+  FROM (SELECT {names}, COUNT(*) AS copies FROM {SOURCE_TABLES[tag]} GROUP BY ALL)),
+replay_lines AS (SELECT rid AS line_no, line FROM d WHERE NOT bad),
+p AS ({parse_sql(tag)})
+SELECT '{tag}' AS table_name, CAST(d.{cols[0][0]} AS BIGINT) AS first_key,
+       {line_number} AS line_number, d.copies,
+       CASE WHEN d.bad THEN 'rejected' ELSE 'changed' END AS reason
+FROM d LEFT JOIN p ON p.line_no = d.rid
+WHERE d.bad OR p.line_no IS NULL OR NOT ({same})
+"""
+
+
+REPLAY_ROUNDTRIP_DIFF_SQL = " UNION ALL ".join(f"SELECT * FROM ({_roundtrip_sql(tag)})"
+                                               for tag in LAYOUTS)

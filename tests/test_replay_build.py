@@ -17,6 +17,7 @@ CASES = [
     (Q.source_orphan_keys, S.SOURCE_ORPHAN_KEYS_SQL),
     (Q.source_duplicate_rows, S.SOURCE_DUPLICATE_ROWS_SQL),
     (Q.composite_key_collisions, S.COMPOSITE_KEY_COLLISIONS_SQL),
+    (P.replay_roundtrip_diff, S.REPLAY_ROUNDTRIP_DIFF_SQL),
 ]
 
 
