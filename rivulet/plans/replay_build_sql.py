@@ -119,3 +119,23 @@ WHERE d.bad OR p.line_no IS NULL OR NOT ({same})
 
 REPLAY_ROUNDTRIP_DIFF_SQL = " UNION ALL ".join(f"SELECT * FROM ({_roundtrip_sql(tag)})"
                                                for tag in LAYOUTS)
+
+
+def _lines_sql(tag: str) -> str:
+    cols = LAYOUTS[tag]
+    text = []
+    for name, kind in cols:
+        v = f"strftime({name}, '%Y-%m-%d')" if kind == "date" else f"CAST({name} AS VARCHAR)"
+        text.append(f"coalesce({v}, '')")
+    payload = " || '|' || ".join(text) + f" || '|' || CAST(slice AS VARCHAR) || '|{tag}'"
+    return f"""
+SELECT '{tag}' AS table_name, slice,
+       CASE WHEN strpos({payload}, ',') > 0
+            THEN '"' || replace({payload}, '"', '""') || '"' ELSE {payload} END AS line
+FROM ({_sliced(tag)}) WHERE ({_first_bad(tag)}) IS NULL
+"""
+
+
+# The replay lines as a multiset; their order within a slice is a seeded
+# shuffle and is not stated here.
+BUILD_REPLAY_LINES_SQL = " UNION ALL ".join(_lines_sql(tag) for tag in LAYOUTS)

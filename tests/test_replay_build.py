@@ -114,3 +114,15 @@ def test_plain_double_text(spark):
                    "1000000000000000000000.0", "-0.00015", "0.0", "15994.36",
                    "0.3333333333333333"]
     assert [float(t) for t in got] == values
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_replay_lines_match_reference(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    replay = spark_rows(P.build_replay(spark, path))
+    expected = oracle(path, S.BUILD_REPLAY_LINES_SQL)
+    assert_same_rows(replay[["table_name", "slice", "line"]], expected)
+    # positions: dense, slice by slice
+    ordered = replay.sort_values("position_no")
+    assert list(ordered.position_no) == list(range(len(replay)))
+    assert list(ordered.slice) == sorted(ordered.slice)
