@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # shuffles at run time, splits skewed join partitions and coalesces small ones;
@@ -62,9 +62,37 @@ def checkpoint_root(spark: SparkSession) -> str:
         "(HDFS, S3, ABFS, ...) before running jobs that checkpoint")
 
 
+_made: list[str] = []  # folders this process made under a checkpoint root
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
-    return f"{checkpoint_root(spark).rstrip('/')}/rivulet/{job}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/rivulet/{job}-{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+def remove_work_dirs(spark: SparkSession) -> int:
+    """Delete every folder that ``work_dir`` named in this process; returns how
+    many there were. Call it once results that read from them are written."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        removed += bool(path.getFileSystem(conf).delete(path, True))
+    return removed
+
+
+def materialise(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared work folder and read it back.
+
+    Cuts lineage once for a table that several later steps read; the files
+    survive lost executors.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
