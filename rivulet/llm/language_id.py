@@ -144,6 +144,23 @@ def identify(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", tex
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
+def keep_identified(docs: DataFrame, model: LanguageFilter, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text is in a known language.
+
+    Texts without letters and texts without a single known n-gram go.
+    """
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(at).cast(pa.binary()).fill_null(b"")
+            scores = [s for _, run in pieces(pa.record_batch([pa.nulls(len(texts)), texts], names=["i", "t"]))
+                      for s in model.predict(run)[1]]
+            yield batch.filter(pa.array([s > 0 for s in scores], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def identify_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from the labelled two thirds."""
     docs = read_documents(spark, folder)

@@ -53,10 +53,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_copies: in
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_copies: int = 3,
                 seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, taken``.
+    """One row per document: ``doc_id, size, source_size, target, taken, copies``.
 
-    ``size`` counts words, ``taken`` the words the mix takes with repeats:
-    ``size`` times the source's whole copies, once more below the threshold.
+    ``size`` counts words, ``taken`` the words the mix takes with repeats, which
+    is ``size`` times ``copies``: the source's whole copies, and one more below
+    the threshold.
     Null texts and texts without words have size 0 and take 0; a null source is
     a source of its own; repeated rows share one hash and so one decision. An
     empty table gives no rows.
@@ -75,12 +76,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_co
     edge = plan.select("source", F.col("budget").alias("left"), F.lit(0).cast("bigint").alias("bucket"))
     for level in range(1, LEVELS + 1):
         edge = _refine(sized, edge, level)
-    plan = plan.alias("p").join(edge.alias("e"), F.expr("p.source <=> e.source"), "left").select(
-        "p.*", F.coalesce("e.bucket", F.lit(0)).alias("below"))
-    more = (F.col("d.place") < F.col("p.below")).cast("bigint")
+    plan = materialise(plan.alias("p").join(edge.alias("e"), F.expr("p.source <=> e.source"), "left").select(
+        "p.*", F.coalesce("e.bucket", F.lit(0)).alias("below")), "mixing")
+    copies = F.col("p.copies") + (F.col("d.place") < F.col("p.below")).cast("bigint")
     return (sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source"))
                  .select("d.doc_id", "d.size", "p.source_size", "p.target",
-                         (F.col("d.size") * (F.col("p.copies") + more)).alias("taken")))
+                         (F.col("d.size") * copies).alias("taken"), copies.alias("copies")))
 
 
 def _refine(sized: DataFrame, edge: DataFrame, level: int) -> DataFrame:

@@ -30,7 +30,7 @@ def check(rows, source_of, text_of):
     sizes, taken, largest = defaultdict(int), defaultdict(int), defaultdict(int)
     for r in rows:
         assert r.size == words(text_of[r.doc_id])
-        assert 0 <= r.taken <= 3 * r.size
+        assert r.taken == r.size * r.copies and 0 <= r.copies <= 3
         source = source_of[r.doc_id]
         sizes[source] += r.size
         taken[source] += r.taken
