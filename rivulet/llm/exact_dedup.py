@@ -32,7 +32,7 @@ _OWNERS = pa.schema([("n_bytes", pa.int64()), ("digest", pa.binary()),
 _KEYS = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("digest", pa.binary())])
 
 
-def _common_prefix(a: bytes, b: bytes) -> int:
+def common_prefix(a: bytes, b: bytes) -> int:
     low, high = 0, min(len(a), len(b))
     if a[:high] == b[:high]:
         return high
@@ -62,7 +62,7 @@ class RadixTrie:
             elif text.startswith(child[0], at):
                 at += len(child[0])
             else:
-                same = _common_prefix(child[0], text[at:at + len(child[0])])
+                same = common_prefix(child[0], text[at:at + len(child[0])])
                 upper = [child[0][:same], {child[0][same]: child}, None, 0]
                 child[0] = child[0][same:]
                 node[1][text[at]] = child = upper
