@@ -57,10 +57,11 @@ FIELD_PATTERNS = {
 }
 
 
-def line_pattern(tag: str) -> str:
+def line_pattern(tag: str, any_slice: bool = False) -> str:
     """One anchored regex that a valid ``tag`` line (after unquoting and
     dropping trailing empty fields) matches: typed fields in table order,
-    the first one non-empty, then a slice tag and the table tag."""
+    the first one non-empty, then a slice tag and the table tag. With
+    ``any_slice`` the slice may be any text."""
     parts = []
     for i, (_, kind) in enumerate(LAYOUTS[tag]):
         body = FIELD_PATTERNS[kind]
@@ -70,7 +71,7 @@ def line_pattern(tag: str) -> str:
             parts.append(body)
         else:
             parts.append(f"(?:{body})?")
-    slices = "|".join(SLICE_TAGS)
+    slices = "[^|]*" if any_slice else "|".join(SLICE_TAGS)
     return "^" + r"\|".join(parts) + rf"\|(?:{slices})\|{tag}$"
 
 
@@ -92,10 +93,10 @@ def _fields_fit(fields: Column, kinds: Column) -> Column:
     return F.forall(F.zip_with(fields, kinds, fits), lambda ok: ok)
 
 
-def _values_ok(stripped: Column, fields: Column, tag: str) -> Column:
+def _values_ok(stripped: Column, fields: Column, tag: str, any_slice: bool) -> Column:
     """The line matches its table's pattern, and every integer fits its type
     and every date is a real calendar day (what a pattern cannot check)."""
-    return stripped.rlike(line_pattern(tag)) & _fields_fit(fields, _kinds(tag))
+    return stripped.rlike(line_pattern(tag, any_slice)) & _fields_fit(fields, _kinds(tag))
 
 
 def line_status(lines: DataFrame) -> DataFrame:
@@ -135,17 +136,18 @@ def _typed_values(fields: Column, tag: str) -> list[tuple[str, Column]]:
     return out
 
 
-def parse_table(lines: DataFrame, tag: str) -> DataFrame:
+def parse_table(lines: DataFrame, tag: str, any_slice: bool = False) -> DataFrame:
     """Typed rows of the valid ``tag`` lines: ``line_no, slice`` then the
-    table's columns. Repeated lines give repeated rows."""
+    table's columns. Repeated lines give repeated rows. With ``any_slice`` the
+    slice tag isn't checked, and is null if it is no number."""
     cols = LAYOUTS[tag]
     df = (with_payload(lines)
           .where(F.col("table_name") == tag)
           .withColumn("_stripped", strip_trailing_delimiters(F.col("payload")))
           .withColumn("_fields", F.split(F.col("_stripped"), PIPE_RE, -1)))
-    df = df.where(_values_ok(F.col("_stripped"), F.col("_fields"), tag))
+    df = df.where(_values_ok(F.col("_stripped"), F.col("_fields"), tag, any_slice))
     return df.select(F.col("line_no"),
-                     F.get(F.col("_fields"), len(cols)).cast("int").alias("slice"),
+                     F.get(F.col("_fields"), len(cols)).try_cast("int").alias("slice"),
                      *[v.alias(n) for n, v in _typed_values(F.col("_fields"), tag)])
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import changelog as C
 from rivulet.operators import joins as J
 from rivulet.plans.revenue import NATION_NAME, ORDER_DAY, RETURN_FLAG, revenue_by_group
+from rivulet.sources.sinks import changelog_csv_options
 from rivulet.sources.tables import RESULT_LOG_SCHEMA, read_sources, read_table
 
 GROUP = ["c_custkey", "c_name", "c_acctbal", "n_name"]
@@ -28,7 +29,7 @@ def read_changelog_csv(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_no`` follows file order within each file (increasing, not dense).
     """
-    return (spark.read.schema(CHANGELOG_CSV_SCHEMA).option("header", "false").csv(path)
+    return (spark.read.schema(CHANGELOG_CSV_SCHEMA).options(**changelog_csv_options()).csv(path)
             .withColumn("line_no", F.monotonically_increasing_id()))
 
 

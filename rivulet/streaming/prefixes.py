@@ -33,13 +33,10 @@ def run_prefixes(spark: SparkSession, lines: DataFrame, work: str,
     the end on ``work/checkpoint``, stop, record the totals; repeat."""
     sliced = slice_of_line(lines)
     recorded = None
-    n_state = None
     for pct in PERCENTS:
         (sliced.where(F.col("pct") == pct).select("line_no", "line").orderBy("line_no")
          .write.mode("overwrite").parquet(f"{work}/source/step{pct:03d}"))
-        # the first start fixes the state partitions; sized for the whole input
-        n_state = n_state or state_partitions(spark, f"{work}/source", "step*")
-        with partitions_while_starting(spark, n_state):
+        with partitions_while_starting(spark, state_partitions(spark)):
             q = start_current_revenue(spark, f"{work}/source", f"{work}/out",
                                       f"{work}/checkpoint", group=PREFIX_GROUP,
                                       nation_name=nation_name, order_day=order_day,

@@ -9,14 +9,24 @@ from rivulet.sources.tables import LAYOUTS, REPLAY_LINES_SCHEMA, SOURCE_TABLES,
 
 def stream_parquet(spark: SparkSession, folder: str, file_glob: str, schema: str,
                    max_files: int | None = None, recursive: bool = False) -> DataFrame:
-    """Parquet files of ``folder`` whose names match ``file_glob``, as a
-    stream; with ``recursive``, files in subfolders too."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
+    """The Parquet tables of ``folder`` whose names match ``file_glob``, as a stream.
+
+    A table is one file or a folder of part files. With ``recursive``, files of
+    matching names in all subfolders are read instead, however deep. A table
+    that is missing at the start is an error, not an empty stream.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    if recursive:
+        return (reader.option("recursiveFileLookup", "true")
+                      .option("pathGlobFilter", file_glob).parquet(folder))
+    # The pattern stands in the path, where it matches files and folders alike.
+    pattern = f"{folder.rstrip('/')}/{file_glob}" + ("" if "*" in file_glob else "*")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path):
+        raise FileNotFoundError(f"no table matches {pattern}")
+    return reader.parquet(pattern)
 
 
 def stream_replay_lines(spark: SparkSession, folder: str, file_glob: str = "replay_lines*.parquet",
@@ -30,36 +40,15 @@ def stream_source(spark: SparkSession, folder: str, tag: str) -> DataFrame:
     return stream_parquet(spark, folder, f"{SOURCE_TABLES[tag]}.parquet", ddl(LAYOUTS[tag]))
 
 
-def stream_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Text files as a stream of lines (``value``)."""
-    return spark.readStream.text(folder)
-
-
-# Input bytes per state partition when a streaming job sizes its own state.
-BYTES_PER_STATE_PARTITION = 64 << 20
-
-
-def input_bytes(spark: SparkSession, folder: str, file_glob: str) -> int:
-    """Total size of the files of ``folder`` matching ``file_glob``."""
-    sc = spark.sparkContext
-    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return 0
-    statuses = fs.globStatus(sc._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_glob}"))
-    total = 0
-    for status in statuses or []:
-        total += fs.getContentSummary(status.getPath()).getLength()
-    return total
-
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions of streaming state: the setting ``rivulet.streaming.statePartitions``,
+    by default the cluster's parallelism.
 
-def state_partitions(spark: SparkSession, folder: str, file_glob: str) -> int:
-    """State partitions for a stream over ``folder``: one per 64 MiB of
-    input, at least one, at most ``spark.sql.shuffle.partitions``. The count
-    is fixed in the checkpoint when a query first starts."""
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = -(-input_bytes(spark, folder, file_glob) // BYTES_PER_STATE_PARTITION)
-    return max(1, min(cap, wanted))
+    The checkpoint fixes the number when a query first starts, so set it for the
+    data the query will come to hold.
+    """
+    return int(spark.conf.get("rivulet.streaming.statePartitions",
+                              str(spark.sparkContext.defaultParallelism)))
 
 
 class partitions_while_starting:

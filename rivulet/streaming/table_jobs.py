@@ -65,7 +65,7 @@ def final_totals(spark: SparkSession, target: str) -> DataFrame:
 def _run(spark: SparkSession, folder: str, name: str, **filters) -> DataFrame:
     from rivulet.session import work_dir
     w = work_dir(spark, name)
-    with partitions_while_starting(spark, state_partitions(spark, folder, "src_*.parquet")):
+    with partitions_while_starting(spark, state_partitions(spark)):
         q = start_table_streams(spark, folder, f"{w}/out", f"{w}/checkpoint", **filters)
     q.awaitTermination()
     return final_totals(spark, f"{w}/out")

@@ -1,4 +1,13 @@
+import shutil
+
+import pytest
+
+from rivulet.operators.records import parse_table
+from rivulet.plans.changelog import CHANGELOG_CSV_SCHEMA, read_changelog_csv
+from rivulet.sources.sinks import changelog_csv_options, print_rows
+from rivulet.sources.tables import SOURCE_TABLES, TABLE_TAGS
 from rivulet.sources.text import read_lines, read_tbl
+from rivulet.streaming.sources import stream_source
 
 
 def test_read_tbl_drops_trailing_column(spark, tmp_path):
@@ -15,3 +24,45 @@ def test_read_lines_keeps_order(spark, tmp_path):
     path.write_text("b|25|nation\na|50|orders\n")
     rows = read_lines(spark, str(path)).orderBy("line_no").collect()
     assert [r.line for r in rows] == ["b|25|nation", "a|50|orders"]
+
+
+def test_streams_read_files_folders_and_a_mix(spark, sf, tmp_path):
+    counts = {}
+    for layout in ("files", "folders", "mixed"):
+        for i, tag in enumerate(TABLE_TAGS):
+            name = f"{SOURCE_TABLES[tag]}.parquet"
+            (tmp_path / layout).mkdir(exist_ok=True)
+            if layout == "files" or layout == "mixed" and i % 2:
+                shutil.copy(f"{sf}/{name}", tmp_path / layout / name)
+            else:
+                spark.read.parquet(f"{sf}/{name}").repartition(3).write.parquet(str(tmp_path / layout / name))
+            q = (stream_source(spark, str(tmp_path / layout), tag).writeStream.format("memory")
+                 .queryName(f"{layout}_{tag}").trigger(availableNow=True).start())
+            q.awaitTermination()
+            counts[layout, tag] = spark.table(f"{layout}_{tag}").count()
+    assert all(counts[layout, tag] == counts["files", tag] > 0 for layout, tag in counts)
+
+
+def test_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="src_orders"):
+        stream_source(spark, str(tmp_path), "orders")
+
+
+def test_changelog_text_round_trips(spark, tmp_path):
+    rows = [(1, 'a "b", c', 2.5, 1.0, " x ")]
+    log = spark.createDataFrame(rows, CHANGELOG_CSV_SCHEMA)
+    log.write.options(**changelog_csv_options()).csv(str(tmp_path / "log"))
+    assert [tuple(r)[:5] for r in read_changelog_csv(spark, str(tmp_path / "log")).collect()] == rows
+
+
+def test_printed_rows_reach_standard_output(spark, capfd):
+    print_rows(spark.range(3))
+    print_rows(spark.range(7, 8), "stderr")
+    out, err = capfd.readouterr()
+    assert out.split() == ["(0,)", "(1,)", "(2,)"] and "(7,)" in err
+
+
+def test_slices_outside_the_four_count_only_where_asked(spark):
+    lines = spark.createDataFrame([(0, "3|CANADA|1||30|nation")], "line_no bigint, line string")
+    assert parse_table(lines, "nation").count() == 0
+    assert parse_table(lines, "nation", any_slice=True).first().slice == 30
