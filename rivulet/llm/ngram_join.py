@@ -216,7 +216,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
     described = materialise(rows.mapInArrow(describe, "doc_id long, n_shingles long, node long"), "ngram-join")
     signed = rows.mapInArrow(sign, "signature long, node long, spare int").repartition("signature")
-    shared = signed.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    # Both sides of the join read all columns, so that they share one shuffle.
+    shared = signed.groupBy("signature").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.max("spare").alias("spare")).where(
+        "low < high and spare >= 0")
     meeting = materialise(signed.join(shared.select("signature"), "signature").distinct(), "ngram-join")
     # Without its most common signatures a set still meets every partner.
     common = meeting.groupBy("signature").agg(F.count(F.lit(1)).alias("sets"))
