@@ -10,11 +10,9 @@ into positions in the whole token stream.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +23,7 @@ from tokenizers import Tokenizer
 from rivulet.llm.documents import id_and_bytes, pieces, read_documents, read_vocabulary
 from rivulet.session import shuffle_partitions, work_dir
 
-CACHED_WORDS = 800_000  # a worker's cache holds at most this many words
+CACHED_WORDS = 900_000  # a worker's cache holds at most this many words
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",
@@ -34,11 +32,10 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 _COLUMNS = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
-_ASCII_SPACE = re.compile(r"[ \t\n\v\f\r]+")
 
 
 class WordCache(dict):
-    """Word between white space -> its ids, encoded once.
+    """Word between white space -> its ids as little-endian 32-bit integers, encoded once.
 
     The vocabulary drops white space and merges nothing across it, so words can
     be encoded apart. A word of plain Latin letters is one piece and goes
@@ -50,19 +47,20 @@ class WordCache(dict):
         mapped = ((c, tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))) for c in range(33, 0x250) if chr(c).isalpha())
         self.letters = {c: "".join(piece for piece, _ in found) for c, found in mapped}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, raw: bytes) -> bytes:
+        packed = np.array(self.ids_of(raw.decode("utf-8", "replace")), "<i4").tobytes()
+        if len(self) < CACHED_WORDS:
+            self[raw] = packed
+        return packed
+
+    def ids_of(self, word: str) -> list[int]:
         lower = word.lower()
         if lower.isalpha() and max(lower) < "\u0250":
-            ids = tuple(t.id for t in self.tokenizer.model.tokenize(lower.translate(self.letters)))
-        else:
-            stem = word.rstrip(".,;:!?|#$%&*")
-            if stem != word and stem.isalpha():
-                ids = self[stem] + self[word[len(stem):]]
-            else:
-                ids = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(self) < CACHED_WORDS:
-            self[word] = ids
-        return ids
+            return [t.id for t in self.tokenizer.model.tokenize(lower.translate(self.letters))]
+        stem = word.rstrip(".,;:!?|#$%&*")
+        if stem != word and stem.isalpha():
+            return [*self.ids_of(stem), *self.ids_of(word[len(stem):])]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
 
 @lru_cache(2)
@@ -70,9 +68,8 @@ def _words(vocabulary: bytes) -> WordCache:
     return WordCache(Tokenizer.from_str(vocabulary.decode()))
 
 
-def encode_text(text: str, vocabulary: bytes) -> list[int]:
-    words = _ASCII_SPACE.sub(" ", text).strip(" ").split(" ")
-    return list(chain.from_iterable(map(_words(vocabulary).__getitem__, words))) if words != [""] else []
+def encode_text(text: bytes, vocabulary: bytes) -> np.ndarray:
+    return np.frombuffer(b"".join(map(_words(vocabulary).__getitem__, text.split())), "<i4")
 
 
 def write_token_store(docs: DataFrame, path: str, vocabulary: bytes, end_id: int = 1,
@@ -90,8 +87,7 @@ def write_token_store(docs: DataFrame, path: str, vocabulary: bytes, end_id: int
         part, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
             for doc_ids, texts in pieces(batch):
-                ids = [np.array([*encode_text(t.decode("utf-8", "replace"), shared.value), end_id], np.int32)
-                       for t in texts]
+                ids = [np.append(encode_text(t, shared.value), np.int32(end_id)) for t in texts]
                 counts = np.array([len(i) for i in ids])
                 ends = offset + np.cumsum(counts)
                 values = pa.array(np.concatenate(ids))

@@ -19,7 +19,7 @@ def test_words_encode_as_the_whole_text():
     texts = ["", "  ", "It's 1990s, isn't it?", "ÉCOLE école école ΑΣ ας İstanbul", "a b\x1cc　d",
              "x<|endoftext|> y <|startoftext|>", "stop... go!' 'tis don't' $$$ end$$$", "漢字かな😀", "ßẞ ŉ ª º ǅ", LONG]
     for text in texts:
-        assert encode_text(text, VOCABULARY) == plain_ids(text), text[:50]
+        assert encode_text(text.encode(), VOCABULARY).tolist() == plain_ids(text), text[:50]
 
 
 def test_store_round_trip(spark, tmp_path):
