@@ -82,9 +82,14 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_docs: int = 20000, f
     documents at least. Without any toxic document every severity is 0.
     """
     known = labels.where(F.col("toxic").isNotNull()).select(F.col("doc_id").alias("id"), F.col("toxic").cast("int"))
-    draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
-    sample = known.where(draw < sample_docs / max(known.count(), 1))
-    rows = id_and_bytes(docs).join(sample, F.col("doc_id") == F.col("id")).select("toxic", "text")
+    share = sample_docs / max(known.count(), 1)
+
+    def drawn(rows: DataFrame, id_col: str) -> DataFrame:
+        return rows.where(F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1 << 20)) < share * (1 << 20))
+
+    # Both sides are drawn alike before they meet, so only texts of the sample move.
+    rows = drawn(id_and_bytes(docs), "doc_id").join(drawn(known, "id"), F.col("doc_id") == F.col("id")).select(
+        "toxic", "text")
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
