@@ -87,9 +87,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_docs: int = 20000, f
     def drawn(rows: DataFrame, id_col: str) -> DataFrame:
         return rows.where(F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1 << 20)) < share * (1 << 20))
 
-    # Both sides are drawn alike before they meet, so only texts of the sample move.
-    rows = drawn(id_and_bytes(docs), "doc_id").join(drawn(known, "id"), F.col("doc_id") == F.col("id")).select(
-        "toxic", "text")
+    # The sample's ids are bounded by sample_docs, so they go to the texts.
+    rows = drawn(id_and_bytes(docs), "doc_id").join(
+        F.broadcast(drawn(known, "id")), F.col("doc_id") == F.col("id")).select("toxic", "text")
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
