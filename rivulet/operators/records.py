@@ -57,11 +57,8 @@ FIELD_PATTERNS = {
 }
 
 
-def line_pattern(tag: str, any_slice: bool = False) -> str:
-    """One anchored regex that a valid ``tag`` line (after unquoting and
-    dropping trailing empty fields) matches: typed fields in table order,
-    the first one non-empty, then a slice tag and the table tag. With
-    ``any_slice`` the slice may be any text."""
+def _row_pattern(tag: str) -> str:
+    """Typed fields in table order between pipes, the first one non-empty."""
     parts = []
     for i, (_, kind) in enumerate(LAYOUTS[tag]):
         body = FIELD_PATTERNS[kind]
@@ -71,8 +68,15 @@ def line_pattern(tag: str, any_slice: bool = False) -> str:
             parts.append(body)
         else:
             parts.append(f"(?:{body})?")
+    return r"\|".join(parts)
+
+
+def line_pattern(tag: str, any_slice: bool = False) -> str:
+    """One anchored regex that a valid ``tag`` line (after unquoting and
+    dropping trailing empty fields) matches: its fields, then a slice tag and
+    the table tag. With ``any_slice`` the slice may be any text."""
     slices = "[^|]*" if any_slice else "|".join(SLICE_TAGS)
-    return "^" + r"\|".join(parts) + rf"\|(?:{slices})\|{tag}$"
+    return f"^{_row_pattern(tag)}" + rf"\|(?:{slices})\|{tag}$"
 
 
 def _kinds(tag: str) -> Column:
@@ -151,6 +155,16 @@ def parse_table(lines: DataFrame, tag: str, any_slice: bool = False) -> DataFram
                      *[v.alias(n) for n, v in _typed_values(F.col("_fields"), tag)])
 
 
+def split_text_rows(lines: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:
+    """``(rows, rejects)`` of text lines ``value`` that hold one ``tag`` row each,
+    every field followed by a pipe: the typed rows, and the lines that don't
+    have the table's fields."""
+    fields = F.split(F.col("value"), PIPE_RE, -1)
+    fits = F.col("value").rlike(rf"^{_row_pattern(tag)}\|\z") & _fields_fit(fields, _kinds(tag))
+    rows = lines.where(fits).select(fields.alias("_fields"))
+    return rows.select(*[v.alias(n) for n, v in _typed_values(F.col("_fields"), tag)]), lines.where(~fits)
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Every line no parser accepts: ``line_no, line, reason``."""
     return (line_status(lines).where(F.col("reason").isNotNull())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators import records
-from rivulet.sources.tables import LAYOUTS, TABLE_TAGS
+from rivulet.sources.tables import LAYOUTS, TABLE_TAGS, ddl
 from rivulet.streaming.sources import stream_replay_lines
 
 DESTINATIONS = [*TABLE_TAGS, "quarantine"]
@@ -65,6 +65,47 @@ def land_replay_tables(spark: SparkSession, folder: str) -> DataFrame:
     return run_landing(spark, folder, f"{w}/tables", f"{w}/checkpoint")
 
 
+def start_text_landing(spark: SparkSession, source: str, target: str, checkpoint: str, tag: str,
+                       max_files: int | None = None) -> StreamingQuery:
+    """Land the pipe-delimited text of one table, read from ``source``, as typed
+    rows in ``target/<table>``; lines that don't parse go to
+    ``target/quarantine/table_name=<table>``."""
+    reader = spark.readStream
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows, rejects = records.split_text_rows(batch, tag)
+        _write(rows, f"{target}/{tag}", batch_id)
+        _write(rejects, f"{target}/quarantine/table_name={tag}", batch_id)
+
+    return (reader.text(source).writeStream.foreachBatch(land)
+            .option("checkpointLocation", f"{checkpoint}/{tag}").trigger(availableNow=True).start())
+
+
+def run_text_landing(spark: SparkSession, source: str, target: str, checkpoint: str,
+                     max_files: int | None = None) -> DataFrame:
+    """Land the text folders ``source/nation``, ``customer``, ``orders`` and
+    ``lineitem``, each as its own stream, resumable on ``checkpoint``.
+
+    Returns ``table_name, lines, loaded, quarantined`` of all that ``target`` holds.
+    """
+    queries = [start_text_landing(spark, f"{source}/{tag}", target, checkpoint, tag, max_files)
+               for tag in TABLE_TAGS]
+    for query in queries:
+        query.awaitTermination()
+    held = spark.read.schema("value string, table_name string").parquet(f"{target}/quarantine").select(
+        "table_name", F.lit(0).alias("loaded"), F.lit(1).alias("quarantined"))
+    for tag in TABLE_TAGS:
+        rows = spark.read.schema(ddl(LAYOUTS[tag])).parquet(f"{target}/{tag}")
+        # A count of its own, so that an empty table has its row as well.
+        held = held.unionByName(rows.agg(F.count(F.lit(1)).alias("loaded")).select(
+            F.lit(tag).alias("table_name"), "loaded", F.lit(0).alias("quarantined")))
+    return held.groupBy("table_name").agg(
+        F.sum(F.col("loaded") + F.col("quarantined")).alias("lines"),
+        F.sum("loaded").alias("loaded"), F.sum("quarantined").alias("quarantined"))
+
+
 UPSERT_KEYS = {"customer": "c_custkey", "orders": "o_orderkey"}
 
 
