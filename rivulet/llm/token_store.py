@@ -39,7 +39,8 @@ class WordCache(dict):
 
     The vocabulary drops white space and merges nothing across it, so words can
     be encoded apart. A word of plain Latin letters is one piece and goes
-    straight to the model; any other passes the tokenizer's whole pipeline.
+    straight to the model; punctuation after a word is looked up apart; any
+    other word passes the tokenizer's whole pipeline.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -48,7 +49,11 @@ class WordCache(dict):
         self.letters = {c: "".join(piece for piece, _ in found) for c, found in mapped}
 
     def __missing__(self, raw: bytes) -> bytes:
-        packed = np.array(self.ids_of(raw.decode("utf-8", "replace")), "<i4").tobytes()
+        stem = raw.rstrip(b".,;:!?|#$%&*")
+        if stem != raw and stem.decode("utf-8", "replace").isalpha():
+            packed = self[stem] + self[raw[len(stem):]]
+        else:
+            packed = np.array(self.ids_of(raw.decode("utf-8", "replace")), "<i4").tobytes()
         if len(self) < CACHED_WORDS:
             self[raw] = packed
         return packed
@@ -57,9 +62,6 @@ class WordCache(dict):
         lower = word.lower()
         if lower.isalpha() and max(lower) < "\u0250":
             return [t.id for t in self.tokenizer.model.tokenize(lower.translate(self.letters))]
-        stem = word.rstrip(".,;:!?|#$%&*")
-        if stem != word and stem.isalpha():
-            return [*self.ids_of(stem), *self.ids_of(word[len(stem):])]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
 
