@@ -60,30 +60,6 @@ def previous_row(df: DataFrame, group: list[str], order: str, cols: list[str],
     return d.drop("_lag", "_carry", _CHUNK)
 
 
-def last_marked(df: DataFrame, group: list[str], order: str, mark: Column, cols: list[str],
-                out: str, inclusive: bool = False, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add struct ``out`` holding ``cols`` of the latest row of the group, in
-    ``order``, where ``mark`` holds: at or before the row when ``inclusive``,
-    strictly before it otherwise; null when there is none (an as-of lookup)."""
-    d = _chunked(df.withColumn("_mark", mark), order, width)
-    end = Window.currentRow if inclusive else -1
-    local = (Window.partitionBy(*group, _CHUNK).orderBy(order)
-             .rowsBetween(Window.unboundedPreceding, end))
-    marked = F.when(F.col("_mark"), F.struct(*cols))
-    d = d.withColumn("_local", F.last(marked, ignorenulls=True).over(local))
-    last = (d.groupBy(*group, _CHUNK)
-            .agg(F.max(F.when(F.col("_mark"), F.struct(F.col(order).alias("_o"),
-                                                        F.struct(*cols).alias("_v"))))
-                 .getField("_v").alias("_last")))
-    earlier = (Window.partitionBy(*group).orderBy(_CHUNK)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = last.select(*group, _CHUNK,
-                        F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
-    d = _attach(d, carry, group)
-    d = d.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
-    return d.drop("_mark", "_local", "_carry", _CHUNK)
-
-
 def running_totals(df: DataFrame, group: list[str], order: list[str] | str,
                    sums: dict[str, Column], count: str | None = None,
                    width: int = DEFAULT_WIDTH) -> DataFrame:
