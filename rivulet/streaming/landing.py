@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators import records
 from rivulet.sources.tables import LAYOUTS, TABLE_TAGS, ddl
+from rivulet.streaming.keyed_tables import KeyedTable
 from rivulet.streaming.sources import stream_replay_lines
 
 DESTINATIONS = [*TABLE_TAGS, "quarantine"]
@@ -114,32 +115,21 @@ def start_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
     """Merge the valid ``tag`` lines of the replay into a table keyed by the
     table's key, a later line replacing an earlier one.
 
-    Each micro-batch writes the latest row per key it saw; reading takes the
-    latest row per key over all batches. Keeping the row with the greatest
-    line number is idempotent, so repeated lines, reruns and restarts leave
-    the table unchanged.
+    The row with the greatest line number stays, so repeated lines, reruns and
+    restarts leave the table unchanged.
     """
-    key = UPSERT_KEYS[tag]
-    cols = [c for c, _ in LAYOUTS[tag]]
+    table = KeyedTable(spark, target)
     lines = stream_replay_lines(spark, source, max_files=max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = records.parse_table(batch, tag)
-        latest = rows.groupBy(key).agg(F.max(F.struct("line_no", *[c for c in cols if c != key]))
-                                       .alias("r"))
-        _write(latest.select(key, "r.*"), target, batch_id)
+        table.upsert(records.parse_table(batch, tag), batch_id, [UPSERT_KEYS[tag]], "line_no")
 
     return (lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def read_upserted(spark: SparkSession, target: str, tag: str) -> DataFrame:
-    key = UPSERT_KEYS[tag]
-    cols = [c for c, _ in LAYOUTS[tag]]
-    rows = spark.read.parquet(target).drop("batch_id")
-    latest = rows.groupBy(key).agg(F.max(F.struct("line_no", *[c for c in cols if c != key]))
-                                   .alias("r"))
-    return latest.select(key, *[f"r.{c}" for c in cols if c != key], "r.line_no")
+    return KeyedTable(spark, target).read().select(*[c for c, _ in LAYOUTS[tag]], "line_no")
 
 
 def _upsert_job(spark: SparkSession, folder: str, tag: str) -> DataFrame:

@@ -116,3 +116,16 @@ GROUP BY p.pct, c_custkey, c_name, c_acctbal, c_phone, n_name
 
 RETURNED_REVENUE_DAY_STREAM_SQL = RETURNED_REVENUE_DAY_SQL
 RETURNED_REVENUE_SINCE_STREAM_SQL = RETURNED_REVENUE_SINCE_SQL
+
+LATEST_ROWS_REVENUE_MUX_SQL = f"""
+WITH {_TYPED},
+ln AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY n_nationkey ORDER BY line_no DESC) = 1),
+lc AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY c_custkey ORDER BY line_no DESC) = 1),
+lo AS (SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY o_orderkey ORDER BY line_no DESC) = 1),
+ll AS (SELECT * FROM l QUALIFY row_number() OVER (
+         PARTITION BY l_orderkey, l_linenumber ORDER BY line_no DESC) = 1)
+SELECT c_custkey, c_name, n_name, SUM(l_extendedprice * (1 - l_discount)) AS revenue, COUNT(*) AS lines
+FROM ln JOIN lc ON c_nationkey = n_nationkey JOIN lo ON o_custkey = c_custkey
+JOIN ll ON l_orderkey = o_orderkey
+WHERE {_SINCE} GROUP BY c_custkey, c_name, n_name
+"""
