@@ -1,47 +1,13 @@
-"""Exact text-to-value parsing and value-to-text formatting.
-
-Parsing is strict: a number must be written in plain notation without spaces,
-and a date must be a real calendar day written ``yyyy-MM-dd``. Every parser
-returns a value and a validity flag, so one pass can both type a field and
-explain why a line was rejected. All parsing uses ``try_*`` forms, so a bad
-field never fails the job.
-"""
+"""Typed values as the text of replay lines, which reads back exactly."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted spellings: integers, plain decimals, and calendar dates.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
-def typed_field(text: Column, kind: str) -> tuple[Column, Column]:
-    """Parse one text field into ``kind``; empty text is null and valid.
-
-    Returns ``(value, ok)``. Text fields are kept verbatim.
-    """
-    empty = text.isNull() | (text == F.lit(""))
-    if kind == "string":
-        return F.when(empty, F.lit(None).cast("string")).otherwise(text), F.lit(True)
-    if kind in ("int", "bigint"):
-        parsed = text.try_cast(kind)
-        ok = text.rlike(INTEGER_PATTERN) & parsed.isNotNull()
-    elif kind == "double":
-        parsed = text.try_cast("double")
-        ok = text.rlike(DECIMAL_PATTERN) & parsed.isNotNull()
-    elif kind == "date":
-        parsed = F.call_function("try_to_date", text, F.lit(DATE_FORMAT))
-        ok = text.rlike(DATE_PATTERN) & parsed.isNotNull()
-    else:
-        raise ValueError(f"unsupported field type {kind}")
-    value = F.when(empty | ~ok, F.lit(None).cast(kind)).otherwise(parsed)
-    return value, empty | ok
-
-
 def plain_double_text(value: Column) -> Column:
     """Shortest decimal text of a double that reads back exactly, in plain
     notation with at least one fractional digit (``100.0``, ``-5.5``,
@@ -68,10 +34,6 @@ def plain_double_text(value: Column) -> Column:
     return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
-def integer_text(value: Column) -> Column:
-    return value.cast("string")
-
-
 def date_text(value: Column) -> Column:
     return F.date_format(value, DATE_FORMAT)
 
