@@ -210,7 +210,7 @@ def parse_inline(df: DataFrame, line_col: str, tag: str, prefix: str) -> DataFra
     d = (df.withColumn(f"{prefix}stripped", strip_trailing_delimiters(payload))
            .withColumn(f"{prefix}fields", F.split(F.col(f"{prefix}stripped"), PIPE_RE, -1)))
     fields = F.col(f"{prefix}fields")
-    d = d.withColumn(f"{prefix}ok", _values_ok(F.col(f"{prefix}stripped"), fields, tag))
+    d = d.withColumn(f"{prefix}ok", _values_ok(F.col(f"{prefix}stripped"), fields, tag, any_slice=False))
     for name, value in _typed_values(fields, tag):
         d = d.withColumn(f"{prefix}{name}", value)
     return d.drop(f"{prefix}fields", f"{prefix}stripped")
