@@ -19,7 +19,8 @@ from rivulet.session import materialise
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return language_id.keep_identified(docs, language_id.fit_languages(docs))
+    model = language_id.fit_languages(docs)
+    return language_id.keep_identified(docs, model, language_id.fit_least_shares(docs, model))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ of its own texts that its n-grams cover. The largest count decides.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,13 +25,31 @@ from rivulet.llm.documents import id_and_bytes, pieces, read_documents
 UNDETERMINED = "und"
 MOST_LANGUAGES = 64
 CELL_BITS = 18
+SHORT_SIZES = range(3, 11)  # texts of 8 to 1,024 bytes, as binary logarithms
 MULTIPLIERS = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)  # odd constants, one hash each
-_BLANKED = bytes(c if chr(c).isalpha() or c >= 128 else 32 for c in range(256))
+BLANK = 0x20202020  # the n-gram without a letter
+
+
+class _Letters(dict):
+    """Code points of letters and their marks as they are, all others as blanks."""
+
+    def __missing__(self, point: int) -> int:
+        self[point] = point if unicodedata.category(chr(point))[0] in "LM" else 32
+        return self[point]
+
+
+_LETTERS = _Letters()
 
 
 def ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All 4-byte n-grams of the lower-cased texts end to end, and where each text's begin and end."""
-    plain = [b" " + t.decode("utf-8", "replace").lower().encode().translate(_BLANKED) + b"   " for t in texts]
+    """All 4-byte n-grams of the lower-cased texts end to end, and where each text's begin and end.
+
+    What is not a letter separates words, and one blank stands for any run of
+    it. So each n-gram of a text with letters holds a part of one; ``BLANK`` is
+    found only between texts and in texts without letters.
+    """
+    words = [t.decode("utf-8", "replace").lower().translate(_LETTERS).encode().split() for t in texts]
+    plain = [b" " + b" ".join(w) + b"   " for w in words]
     whole = b"".join(plain)
     grams = np.ndarray(len(whole) - 3, "<u4", whole, strides=(1,)).copy()
     ends = np.cumsum([len(p) for p in plain])
@@ -38,6 +57,10 @@ def ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.stack([starts, ends - 3], axis=1)
 
 
+def has_letters(texts: list[bytes]) -> list[bool]:
+    return [any(map(str.isalpha, t.decode("utf-8", "replace"))) for t in texts]
+
+
 def cells(grams: np.ndarray) -> list[np.ndarray]:
     return [(grams * np.uint32(m)) >> np.uint32(32 - CELL_BITS) for m in MULTIPLIERS]
 
@@ -64,7 +87,8 @@ class LanguageFilter:
             chance[bit], cover[bit] = full ** len(MULTIPLIERS), max(own.share.sum(), 1e-9)
         return LanguageFilter(languages, masks, chance, cover)
 
-    def predict(self, texts: list[bytes]) -> tuple[list[str], list[float]]:
+    def known(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Known n-grams of each text by language, as a typical text would have them, and all its n-grams."""
         grams, bounds = ngrams(texts)
         found = np.bitwise_and.reduce([self.masks[c] for c in cells(grams)])
         total = bounds[:, 1] - bounds[:, 0]
@@ -74,9 +98,13 @@ class LanguageFilter:
             hits = np.add.reduceat(hit, bounds.ravel()[:-1], dtype=np.int64)[::2]
             real = (hits - total * self.chance[bit]) / (1 - self.chance[bit])
             counts[:, bit] = np.maximum(real, 0) / self.cover[bit]
+        return counts, total
+
+    def predict(self, texts: list[bytes]) -> tuple[list[str], list[float]]:
+        counts, _ = self.known(texts)
         best = counts.argmax(axis=1)
         score = counts[np.arange(len(texts)), best] / np.maximum(counts.sum(axis=1), 1e-9)
-        lettered = [any(map(str.isalpha, t.decode("utf-8", "replace"))) for t in texts]
+        lettered = has_letters(texts)
         return ([self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered)],
                 [float(s) if ok else 0.0 for s, ok in zip(score, lettered)])
 
@@ -111,7 +139,7 @@ def fit_languages(docs: DataFrame, sample_docs: int = 4000, set_size: int = 6000
             for langs, texts in pieces(batch):
                 for language in set(langs):
                     grams, _ = ngrams([t for k, t in zip(langs, texts) if k == language])
-                    values, counts = np.unique(grams, return_counts=True)
+                    values, counts = np.unique(grams[grams != BLANK], return_counts=True)
                     yield pa.record_batch([pa.array([language] * len(values)), pa.array(values.astype(np.int64)),
                                            pa.array(counts)], names=["lang", "gram", "n"])
 
@@ -144,19 +172,53 @@ def identify(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", tex
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, model: LanguageFilter, text_col: str = "text") -> DataFrame:
+def fit_least_shares(docs: DataFrame, model: LanguageFilter, lost: float = 0.001, id_col: str = "doc_id",
+                     text_col: str = "text", lang_col: str = "lang") -> np.ndarray:
+    """The share of n-grams that the best language must cover, by the binary logarithm of their number.
+
+    It is set on the labelled documents that are held out, so that about
+    ``lost`` of them fall below it. Short texts vary more: their shares are
+    measured on the beginnings of the same documents, and they never need more
+    than whole documents do. Without such documents every share will do.
+    """
+    labelled = docs.where(docs[lang_col].isNotNull() & held_out(docs[id_col]))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in pieces(batch):
+                texts = [t for t, ok in zip(texts, has_letters(texts)) if ok]
+                for size in (0, *SHORT_SIZES):
+                    cut = [t[:1 << size] for t in texts if len(t) > 1 << size] if size else texts
+                    if cut:
+                        counts, total = model.known(cut)
+                        yield pa.record_batch([pa.array([size] * len(cut), pa.int32()),
+                                               pa.array(counts.max(axis=1) / total)], names=["size", "share"])
+
+    least = dict(id_and_bytes(labelled, id_col, text_col).mapInArrow(measure, "size int, share double")
+                 .groupBy("size").agg(F.percentile_approx("share", lost, 100_000)).collect())
+    whole = least.get(0, 0.0)
+    return np.array([min(whole, least.get(max(size, SHORT_SIZES[0]), whole)) for size in range(64)])
+
+
+def keep_identified(docs: DataFrame, model: LanguageFilter, least: np.ndarray | None = None,
+                    text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns as they are, whose text is in a known language.
 
-    Texts without letters and texts without a single known n-gram go.
+    Texts without letters go, and those of whose n-grams the best language
+    covers less than ``least`` asks of their length; by default it asks for none.
     """
     at = docs.columns.index(text_col)
+    least = np.zeros(64) if least is None else least
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(at).cast(pa.binary()).fill_null(b"")
-            scores = [s for _, run in pieces(pa.record_batch([pa.nulls(len(texts)), texts], names=["i", "t"]))
-                      for s in model.predict(run)[1]]
-            yield batch.filter(pa.array([s > 0 for s in scores], pa.bool_()))
+            kept = []
+            for _, run in pieces(pa.record_batch([pa.nulls(len(texts)), texts], names=["i", "t"])):
+                counts, total = model.known(run)
+                enough = counts.max(axis=1) / total >= least[np.log2(total).astype(int)]
+                kept.extend(enough & has_letters(run))
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

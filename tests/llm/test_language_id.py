@@ -1,4 +1,5 @@
-from rivulet.llm.language_id import fit_languages, identify, identify_documents, keep_identified
+from rivulet.llm.language_id import (fit_languages, fit_least_shares, identify, identify_documents,
+                                     keep_identified)
 from tests.llm.rows import LONG, documents
 
 
@@ -23,3 +24,22 @@ def test_odd_rows(spark, odd):
 def test_without_labels_everything_is_undetermined(spark):
     docs = documents(spark, ["some text"]).selectExpr("*", "cast(null as string) lang")
     assert identify(docs, fit_languages(docs)).first().lang_pred == "und"
+
+
+def test_only_known_languages_stay(spark, sf):
+    known = spark.read.parquet(f"{sf}/documents.parquet")
+    model = fit_languages(known)
+    least = fit_least_shares(known, model)
+    # Sentences made up for the test, in Russian, Polish and Finnish, with years and final punctuation.
+    docs = documents(spark, ["Это обычный текст, написанный в 2019 году.", "To jest zwykły tekst, napisany w 2019 roku dla próby.",
+                             "Tämä on tavallinen teksti, joka kirjoitettiin vuonna 2019.", "2019 ... !"])
+    assert keep_identified(docs, model, least).count() == 0
+    lettered = known.where("text rlike '[a-zA-Z]'")
+    assert keep_identified(lettered, model, least).count() >= 0.99 * lettered.count()
+
+
+def test_without_labels_all_texts_with_letters_stay(spark):
+    docs = documents(spark, ["some text", "Текст.", "12 !?", None]).selectExpr("*", "cast(null as string) lang")
+    model = fit_languages(docs)
+    kept = keep_identified(docs, model, fit_least_shares(docs, model))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
