@@ -2,7 +2,8 @@
 
 Every language has a set of typical 4-byte n-grams. The sets share one Bloom
 filter whose cells are bitmasks, one bit for each language: looking an n-gram
-up gathers its cells and ANDs them, which answers for all languages at once.
+up gathers its cells and ANDs them, which answers for up to 64 languages at once.
+A cell has as many masks as the languages need.
 Each language's hits are counted over the whole text, what its share of full
 cells would give by chance is taken off, and the rest is divided by the share
 of its own texts that its n-grams cover. The largest count decides.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.documents import id_and_bytes, pieces, read_documents
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 64
+MASK_BITS = 64
 CELL_BITS = 18
 SHORT_SIZES = range(3, 11)  # texts of 8 to 1,024 bytes, as binary logarithms
 MULTIPLIERS = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)  # odd constants, one hash each
@@ -68,36 +69,42 @@ def cells(grams: np.ndarray) -> list[np.ndarray]:
 @dataclass(frozen=True)
 class LanguageFilter:
     languages: list[str]  # most frequent first
-    masks: np.ndarray  # cell -> bit l set if an n-gram of language l falls there
+    masks: list[np.ndarray]  # for each 64 languages: cell -> bit l set if an n-gram of the l-th falls there
     chance: np.ndarray  # per language, the share of unknown n-grams that hit
     cover: np.ndarray  # per language, the share of its n-grams in the filter
 
     @staticmethod
     def build(sets: pd.DataFrame, languages: list[str]) -> LanguageFilter:
         """``sets`` has ``lang, gram, share``: the n-grams of each language and their frequency in it."""
-        width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64)
-                     if len(languages) <= np.iinfo(t).bits)
-        masks = np.zeros(1 << CELL_BITS, width)
-        chance, cover = np.zeros(len(languages)), np.ones(len(languages))
-        for bit, language in enumerate(languages):
-            own = sets[sets.lang == language]
-            for cell in cells(own.gram.to_numpy(np.uint32)):
-                masks[cell] |= width(1 << bit)
-            full = np.count_nonzero(masks & width(1 << bit)) / len(masks)
-            chance[bit], cover[bit] = full ** len(MULTIPLIERS), max(own.share.sum(), 1e-9)
+        own = dict(list(sets.groupby("lang")))
+        masks, chance, cover = [], np.zeros(len(languages)), np.ones(len(languages))
+        for first in range(0, len(languages), MASK_BITS):
+            some = languages[first:first + MASK_BITS]
+            width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(some) <= np.iinfo(t).bits)
+            mask = np.zeros(1 << CELL_BITS, width)
+            for bit, language in enumerate(some):
+                grams = own.get(language, sets[:0])
+                for cell in cells(grams.gram.to_numpy(np.uint32)):
+                    mask[cell] |= width(1 << bit)
+                full = np.count_nonzero(mask & width(1 << bit)) / len(mask)
+                chance[first + bit], cover[first + bit] = full ** len(MULTIPLIERS), max(grams.share.sum(), 1e-9)
+            masks.append(mask)
         return LanguageFilter(languages, masks, chance, cover)
 
     def known(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Known n-grams of each text by language, as a typical text would have them, and all its n-grams."""
         grams, bounds = ngrams(texts)
-        found = np.bitwise_and.reduce([self.masks[c] for c in cells(grams)])
+        at = cells(grams)
         total = bounds[:, 1] - bounds[:, 0]
         counts = np.empty((len(texts), len(self.languages)))
-        for bit in range(len(self.languages)):
+        for language in range(len(self.languages)):
+            part, bit = divmod(language, MASK_BITS)
+            if bit == 0:
+                found = np.bitwise_and.reduce([self.masks[part][c] for c in at])
             hit = (found >> found.dtype.type(bit)) & found.dtype.type(1)
             hits = np.add.reduceat(hit, bounds.ravel()[:-1], dtype=np.int64)[::2]
-            real = (hits - total * self.chance[bit]) / (1 - self.chance[bit])
-            counts[:, bit] = np.maximum(real, 0) / self.cover[bit]
+            real = (hits - total * self.chance[language]) / (1 - self.chance[language])
+            counts[:, language] = np.maximum(real, 0) / self.cover[language]
         return counts, total
 
     def predict(self, texts: list[bytes]) -> tuple[list[str], list[float]]:
@@ -121,14 +128,14 @@ def fit_languages(docs: DataFrame, sample_docs: int = 4000, set_size: int = 6000
     The sample is drawn by a hash of the id among documents that are not held
     out; a language with fewer gives all. Of each language's ``set_size`` most
     frequent n-grams those stay that are at least half as frequent in it as in
-    any other. At most 64 languages, the most frequent ones, are told apart.
+    any other.
     """
     labelled = docs.where(docs[lang_col].isNotNull() & docs[text_col].isNotNull() & ~held_out(docs[id_col]))
     sizes = (labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("n"))
-                     .orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect())
+                     .orderBy(F.desc("n"), "lang").collect())
     languages = [r.lang for r in sizes]
     if not languages:
-        return LanguageFilter([UNDETERMINED], np.zeros(1 << CELL_BITS, np.uint8), np.zeros(1), np.ones(1))
+        return LanguageFilter([UNDETERMINED], [np.zeros(1 << CELL_BITS, np.uint8)], np.zeros(1), np.ones(1))
     share = F.create_map(*[F.lit(v) for r in sizes for v in (r.lang, sample_docs / r.n)])[docs[lang_col]]
     draw = F.pmod(F.xxhash64(docs[id_col], F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
     sample = labelled.where(draw < share).select(docs[lang_col].alias("lang"),

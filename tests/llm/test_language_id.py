@@ -43,3 +43,12 @@ def test_without_labels_all_texts_with_letters_stay(spark):
     model = fit_languages(docs)
     kept = keep_identified(docs, model, fit_least_shares(docs, model))
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
+def test_more_than_64_languages(spark):
+    # Languages made up for the test: each has words of its own.
+    names = [a + b for a in "abcdefghijkl" for b in "mnopqrstuvwx"][:130]
+    texts = [f"{name * 3} {name[::-1] * 4} {name}." for name in names for _ in range(12)]
+    docs = documents(spark, texts, lang=[name for name in names for _ in range(12)])
+    rows = identify(docs, fit_languages(docs)).collect()
+    assert [r.doc_id for r in rows if r.lang_pred != names[r.doc_id // 12]] == []
