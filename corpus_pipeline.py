@@ -17,27 +17,44 @@ from rivulet.llm import byte_bpe, exact_dedup, language_id, mixing, ngram_join
 from rivulet.llm.documents import read_documents, read_vocabulary
 from rivulet.session import materialise
 
+ROW = "row_key"  # ids may be null or repeated, so stages that join rows number them
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = language_id.fit_languages(docs)
     return language_id.keep_identified(docs, model, language_id.fit_least_shares(docs, model))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, written so that every reader sees the same keys."""
+    return materialise(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of each group (``doc_id, group``, by row key) the row with the smallest id, null ids last."""
+    ids = rows.select(ROW, F.struct(F.col("doc_id").isNull(), "doc_id", ROW).alias("place"))
+    first = groups.withColumnRenamed("doc_id", ROW).join(ids, ROW).groupBy("group").agg(F.min("place").alias("place"))
+    return rows.join(first.select(f"place.{ROW}"), ROW, "left_semi").drop(ROW)
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    kept = exact_dedup.equal_text_groups(docs).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    groups = exact_dedup.equal_text_groups(rows, id_col=ROW)
+    return one_of_each(rows, groups.select("doc_id", F.col("keep_id").alias("group"))).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    kept = ngram_join.near_duplicates(docs).where("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    groups = ngram_join.near_duplicates(rows, id_col=ROW)
+    return one_of_each(rows, groups.select("doc_id", F.col("component_id").alias("group"))).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A document that the mix takes twice or three times is repeated."""
-    repeats = mixing.mix_sources(docs).where("copies > 0").select(
-        "doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(repeats.select("doc_id"), "doc_id").select(docs.columns)
+    rows = numbered(docs)
+    repeats = mixing.mix_sources(rows, id_col=ROW, place_cols=("doc_id", "text")).where("copies > 0").select(
+        F.col("doc_id").alias(ROW), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return rows.join(repeats.select(ROW), ROW).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

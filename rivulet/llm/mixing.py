@@ -52,7 +52,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_copies: in
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_copies: int = 3,
                 seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
+                source_col: str = "source", place_cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: ``doc_id, size, source_size, target, taken, copies``.
 
     ``size`` counts words, ``taken`` the words the mix takes with repeats, which
@@ -60,9 +60,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_co
     the threshold.
     Null texts and texts without words have size 0 and take 0; a null source is
     a source of its own; repeated rows share one hash and so one decision. An
-    empty table gives no rows.
+    empty table gives no rows. The hash is that of the id, or of ``place_cols``
+    where the id is a row key that another run may deal out differently.
     """
-    place = F.shiftrightunsigned(F.xxhash64(docs[id_col], F.lit(seed)), 64 - LEVEL_BITS * LEVELS)
+    place = F.shiftrightunsigned(F.xxhash64(*[docs[c] for c in place_cols or (id_col,)], F.lit(seed)), 64 - LEVEL_BITS * LEVELS)
     sized = materialise(docs.select(docs[id_col].alias("doc_id"), docs[source_col].alias("source"),
                                     word_count(docs[text_col]).alias("size"), place.alias("place")), "mixing")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
