@@ -13,4 +13,7 @@ a function of ``(spark, folder)`` that applies it to the whole table:
     byte_bpe          byte-level BPE encoding and decoding
     token_store       token ids in ORC files
     vector_search     exact top-k search with segment bounds
+    spelling_variants words one edit apart, from k-d trees over letter counts
+    prefix_trie       conversations that begin alike, from one ROLLUP over turns
+    warc              web archives, with a reader that salvages damaged files
 """
