@@ -17,44 +17,45 @@ from rivulet.llm import byte_bpe, exact_dedup, language_id, mixing, ngram_join
 from rivulet.llm.documents import read_documents, read_vocabulary
 from rivulet.session import materialise
 
-ROW = "row_key"  # ids may be null or repeated, so stages that join rows number them
-
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = language_id.fit_languages(docs)
     return language_id.keep_identified(docs, model, language_id.fit_least_shares(docs, model))
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, written so that every reader sees the same keys."""
-    return materialise(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key for each row, as ids may be null or repeated, and the key's
+    name, which no other column has. It is written, so that every reader sees the same keys."""
+    taken = {c.lower() for c in docs.columns}
+    key = next(name for name in (f"row_{i}" for i in range(len(taken) + 1)) if name not in taken)
+    return materialise(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-rows"), key
 
 
-def one_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Of each group (``doc_id, group``, by row key) the row with the smallest id, null ids last."""
-    ids = rows.select(ROW, F.struct(F.col("doc_id").isNull(), "doc_id", ROW).alias("place"))
-    first = groups.withColumnRenamed("doc_id", ROW).join(ids, ROW).groupBy("group").agg(F.min("place").alias("place"))
-    return rows.join(first.select(f"place.{ROW}"), ROW, "left_semi").drop(ROW)
+def one_of_each(rows: DataFrame, key: str, groups: DataFrame) -> DataFrame:
+    """Of each group (``row, group``) the row with the smallest id, null ids last."""
+    ids = rows.select(F.col(key).alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", key).alias("place"))
+    first = groups.join(ids, "row").groupBy("group").agg(F.min("place")[key].alias(key))
+    return rows.join(first, key, "left_semi").drop(key)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    rows = numbered(docs)
-    groups = exact_dedup.equal_text_groups(rows, id_col=ROW)
-    return one_of_each(rows, groups.select("doc_id", F.col("keep_id").alias("group"))).select(docs.columns)
+    rows, key = numbered(docs)
+    groups = exact_dedup.equal_text_groups(rows, id_col=key)
+    return one_of_each(rows, key, groups.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    rows = numbered(docs)
-    groups = ngram_join.near_duplicates(rows, id_col=ROW)
-    return one_of_each(rows, groups.select("doc_id", F.col("component_id").alias("group"))).select(docs.columns)
+    rows, key = numbered(docs)
+    groups = ngram_join.near_duplicates(rows, id_col=key)
+    return one_of_each(rows, key, groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A document that the mix takes twice or three times is repeated."""
-    rows = numbered(docs)
-    repeats = mixing.mix_sources(rows, id_col=ROW, place_cols=("doc_id", "text")).where("copies > 0").select(
-        F.col("doc_id").alias(ROW), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return rows.join(repeats.select(ROW), ROW).select(docs.columns)
+    rows, key = numbered(docs)
+    repeats = mixing.mix_sources(rows, id_col=key, place_cols=("doc_id", "text")).where("copies > 0").select(
+        F.col("doc_id").alias(key), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return rows.join(repeats.select(key), key).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -189,10 +189,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py(), width) for t in batch.column(1)]
-            nodes = [set_key(s) for s in sets]
-            yield pa.record_batch([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array(nodes, pa.int64())], names=["doc_id", "n_shingles", "node"])
+            described = [(len(s), set_key(s)) for s in (shingle_set(t.as_py(), width) for t in batch.column(1))]
+            yield pa.record_batch([batch.column(0), *(pa.array([d[i] for d in described], pa.int64()) for i in (0, 1))],
+                                  names=["doc_id", "n_shingles", "node"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = Parts(percent)
@@ -232,9 +231,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     # One document stands for each set of a block; its text gives the shingles.
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(
-                [shingle_set(t.as_py(), width).tobytes() for t in batch.column(1)], pa.binary())],
-                names=["node", "block", "shingles"])
+            at = 0
+            for nodes, texts in pieces(batch):
+                yield pa.record_batch([pa.array(nodes, pa.int64()), batch.column(2).slice(at, len(nodes)), pa.array(
+                    [shingle_set(t, width).tobytes() for t in texts], pa.binary())], names=["node", "block", "shingles"])
+                at += len(nodes)
 
     standing = (described.join(blocks, "node").groupBy("node", F.col("component").alias("block"))
                          .agg(F.min("doc_id").alias("doc_id")))

@@ -1,3 +1,4 @@
+import hashlib
 from collections import Counter
 
 import corpus_pipeline
@@ -27,3 +28,29 @@ def test_mixing_repeats_each_row_by_its_own_copies(spark):
     copies = Counter(r.text for r in corpus_pipeline.mixed_sources(spark, docs, "").collect())
     assert mix_sources(docs).where("source_size = 15").first() is not None
     assert copies["a b c"] == 4 * 3 and copies["d e f"] == 3
+
+
+def test_columns_of_any_name_pass_through(spark):
+    # Texts made up for the test; the further columns have names that stages might use.
+    rows = [(i, f"word{i % 3} " + "and so on " * 20, "en", "web", i, f"p{i}", "x") for i in range(9)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", row_0 int, place string, Row_1 string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert {tuple(r) for r in kept.collect()} <= set(rows)
+
+
+def test_empty_table_passes_all_stages(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, "").count() == 0
+
+
+def test_whole_run_on_odd_rows(spark, odd):
+    texts = {r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").select("text").collect()}
+    digests = {hashlib.sha256(t.encode()).hexdigest(): t for t in texts}
+    rows = corpus_pipeline.run(spark, odd).collect()
+    kept = {digests[r.decoded_sha256] for r in rows}
+    assert len(texts) / 3 < len(kept)
+    assert len({t.encode().lower() for t in kept}) == len(kept)
+    assert max(Counter(r.decoded_sha256 for r in rows).values()) <= 3
