@@ -6,6 +6,7 @@ one text line ``fields|slice|table``; the lines of all four tables are
 shuffled within each slice from a seed and numbered, all slice-25 lines
 first. The four cumulative replay files are exact prefixes of one another.
 
+The quarters are cut at keys that range counts find, without moving a row.
 Positions come from the distributed numbering operator (range partitioning
 plus per-partition offsets), so no step orders a whole table in one task.
 """
@@ -19,10 +20,11 @@ from rivulet.functions.money import discounted_price
 from rivulet.functions.text import csv_wrap
 from rivulet.operators import joins as J
 from rivulet.operators import records
-from rivulet.operators.numbering import number_rows, part_end, slice_index
+from rivulet.operators.numbering import number_rows, part_end
+from rivulet.operators.selection import with_part
 from rivulet.plans.revenue import NATION_NAME, ORDER_DAY, RETURN_FLAG
 from rivulet.sources.sinks import csv_options
-from rivulet.sources.tables import LAYOUTS, SLICE_ORDER, TABLE_TAGS, read_sources
+from rivulet.sources.tables import LAYOUTS, SLICE_ORDER, read_sources
 
 PERCENTS = [25, 50, 75, 100]
 DEFAULT_SEED = 42
@@ -32,41 +34,24 @@ def _line_number(tag: str):
     return F.col("l_linenumber") if tag == "lineitem" else F.lit(None).cast("int")
 
 
-def _slice_keys(tag: str) -> list:
-    """``k1, k2``: the slicing key of a table as two common columns."""
-    keys = SLICE_ORDER[tag]
-    k1 = F.col(keys[0]).cast("bigint").alias("k1")
-    k2 = (F.col(keys[1]).cast("int") if len(keys) > 1 else F.lit(0)).alias("k2")
-    return [k1, k2]
-
-
-def slice_union(parts: DataFrame) -> DataFrame:
-    """Add ``slice`` to the rows of several tables at once.
-
-    ``parts`` holds ``table_name, k1, k2`` and any payload. One numbering in
-    ``(table_name, k1, k2)`` order covers all tables; each table's first
-    number and size come from a table with one row per table, which is
-    broadcast back."""
-    numbered = number_rows(parts, ["table_name", "k1", "k2"], out="_row_no")
-    bounds = numbered.groupBy("table_name").agg(F.min("_row_no").alias("_start"),
-                                                F.count(F.lit(1)).alias("_n"))
-    with_bounds = numbered.join(F.broadcast(bounds), "table_name")
-    part = slice_index(F.col("_row_no") - F.col("_start"), F.col("_n"))
-    return (with_bounds.withColumn("slice", ((part + 1) * 25).cast("int"))
-            .drop("_row_no", "_start", "_n"))
+def with_slice(table: DataFrame, tag: str) -> DataFrame:
+    """Add ``slice``: 25, 50, 75 or 100, the quarter of the table in key order
+    that a row belongs to. The quarters' first keys are looked up, so no row moves."""
+    total = table.count()
+    ends = [total // 4 * i + min(i, total % 4) for i in (1, 2, 3)]
+    return with_part(table, SLICE_ORDER[tag], ends, "_quarter").withColumn(
+        "slice", ((F.col("_quarter") + 1) * 25).cast("int")).drop("_quarter")
 
 
 def slice_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct source row with its slice and number of copies there."""
-    parts = None
+    out = None
     for tag, table in read_sources(spark, folder).items():
-        first = LAYOUTS[tag][0][0]
-        part = table.select(F.lit(tag).alias("table_name"), *_slice_keys(tag),
-                            F.col(first).cast("bigint").alias("first_key"),
-                            _line_number(tag).alias("line_number"))
-        parts = part if parts is None else parts.unionByName(part)
-    return (slice_union(parts).groupBy("table_name", "first_key", "line_number", "slice")
-            .agg(F.count(F.lit(1)).alias("copies")))
+        part = with_slice(table, tag).select(
+            F.lit(tag).alias("table_name"), F.col(LAYOUTS[tag][0][0]).cast("bigint").alias("first_key"),
+            _line_number(tag).alias("line_number"), "slice")
+        out = part if out is None else out.unionByName(part)
+    return out.groupBy("table_name", "first_key", "line_number", "slice").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def prefix_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,23 +90,16 @@ def serialize_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def replay_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """``(lines, rejects)``: every writable source row as ``table_name, slice,
     line`` (one row per copy), and the rows set aside because a value holds
-    a delimiter or line break. All four tables are sliced in one numbering."""
-    parts = None
+    a delimiter or line break."""
+    sliced = None
     for tag, table in read_sources(spark, folder).items():
-        first = LAYOUTS[tag][0][0]
-        part = table.select(F.lit(tag).alias("table_name"), *_slice_keys(tag),
-                            records.serialize_fields(tag).alias("_fields"),
-                            records.first_forbidden_column(tag).alias("column_name"),
-                            F.col(first).cast("bigint").alias("first_key"),
-                            _line_number(tag).alias("line_number"))
-        parts = part if parts is None else parts.unionByName(part)
-    # Serialising is the costly step and range partitioning reads its input
-    # twice (to sample bounds, then to shuffle): materialise it once.
-    sliced = slice_union(parts.checkpoint(eager=True))
-    payload = F.concat_ws("|", F.col("_fields"), F.col("slice").cast("string"),
-                          F.col("table_name"))
-    lines = sliced.where(F.col("column_name").isNull()).select(
-        "table_name", "slice", csv_wrap(payload).alias("line"))
+        part = with_slice(table, tag).select(
+            F.lit(tag).alias("table_name"), "slice",
+            csv_wrap(records.replay_payload(tag, F.col("slice"))).alias("line"),
+            records.first_forbidden_column(tag).alias("column_name"),
+            F.col(LAYOUTS[tag][0][0]).cast("bigint").alias("first_key"), _line_number(tag).alias("line_number"))
+        sliced = part if sliced is None else sliced.unionByName(part)
+    lines = sliced.where(F.col("column_name").isNull()).select("table_name", "slice", "line")
     rejects = sliced.where(F.col("column_name").isNotNull()).select(
         "table_name", "first_key", "line_number", "column_name")
     return lines, rejects
@@ -197,71 +175,21 @@ def replay_roundtrip_diff(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _prefix_weights(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table and distinct row (``k1, k2`` and ``k3``, a hash of the whole
-    row): ``w25 .. w100``, how many of its copies fall in the first 1, 2, 3
-    or 4 quarters. Only keys and hashes are shuffled for the numbering."""
-    parts = None
-    for tag, table in tables.items():
-        part = table.select(F.lit(tag).alias("table_name"), *_slice_keys(tag),
-                            F.xxhash64(*table.columns).alias("k3"))
-        parts = part if parts is None else parts.unionByName(part)
-    sliced = slice_union(parts)
-    return sliced.groupBy("table_name", "k1", "k2", "k3").agg(*[
-        F.sum(F.when(F.col("slice") <= p, 1).otherwise(0)).alias(f"w{p}") for p in PERCENTS])
-
-
-def _cumulative_copies(table: DataFrame, tag: str, keep: list[str],
-                       weights: DataFrame) -> DataFrame:
-    """Distinct rows of ``table`` (``keep`` columns) with their prefix weights."""
-    keyed = table.select(*keep, *_slice_keys(tag), F.xxhash64(*table.columns).alias("k3"))
-    w = weights.where(F.col("table_name") == tag).drop("table_name")
-    return keyed.distinct().join(w, ["k1", "k2", "k3"]).drop("k1", "k2", "k3")
-
-
 def revenue_at_prefixes(spark: SparkSession, folder: str, nation_name: str = NATION_NAME,
                         order_day: str = ORDER_DAY, flag: str = RETURN_FLAG) -> DataFrame:
     """Batch answer of the one-nation, one-day query at the 25, 50, 75 and
     100 percent prefixes of every table, joining once.
 
-    Each table is reduced to distinct rows carrying, per prefix, how many of
-    their copies it holds; a joined combination then counts the product of
-    its rows' copies in each prefix, so copies multiply without being
-    materialised and the four prefixes share one join.
+    A joined row belongs to a prefix if all of its four rows do, that is if their
+    largest slice does.
     """
-    t = read_sources(spark, folder)
-    keep = {
-        "nation": ["n_nationkey", "n_name"],
-        "customer": ["c_custkey", "c_name", "c_address", "c_nationkey", "c_phone", "c_acctbal",
-                     "c_comment"],
-        "orders": ["o_orderkey", "o_custkey", "o_orderdate"],
-        "lineitem": ["l_orderkey", "l_linenumber", "l_extendedprice", "l_discount",
-                     "l_returnflag"],
-    }
-    weights = _prefix_weights(t)
-    weighted = {tag: _cumulative_copies(t[tag], tag, keep[tag], weights) for tag in TABLE_TAGS}
-    n = J.filter_nation(weighted["nation"], nation_name).select(
-        "n_nationkey", "n_name", *[F.col(f"w{p}").alias(f"n{p}") for p in PERCENTS])
-    c = weighted["customer"].select(
-        "c_custkey", "c_name", "c_nationkey", "c_phone", "c_acctbal",
-        *[F.col(f"w{p}").alias(f"c{p}") for p in PERCENTS])
-    o = J.filter_order_day(weighted["orders"], order_day).select(
-        "o_orderkey", "o_custkey", *[F.col(f"w{p}").alias(f"o{p}") for p in PERCENTS])
-    li = J.filter_returned(weighted["lineitem"], flag).select(
-        "l_orderkey", "l_extendedprice", "l_discount",
-        *[F.col(f"w{p}").alias(f"l{p}") for p in PERCENTS])
-    joined = (c.join(n, F.col("c_nationkey") == F.col("n_nationkey"))
-              .join(o, F.col("c_custkey") == F.col("o_custkey"))
-              .join(li, F.col("o_orderkey") == F.col("l_orderkey")))
-    amount = discounted_price()
-    aggs = []
-    for p in PERCENTS:
-        w = F.col(f"n{p}") * F.col(f"c{p}") * F.col(f"o{p}") * F.col(f"l{p}")
-        aggs += [F.sum(F.when(w > 0, amount * w)).alias(f"r{p}"), F.sum(w).alias(f"k{p}")]
-    totals = joined.groupBy(*J.EVALUATION_GROUP).agg(*aggs)
-    rows = F.explode(F.array(*[F.struct(F.lit(p).alias("pct"), F.col(f"r{p}").alias("revenue"),
-                                        F.col(f"k{p}").alias("k")) for p in PERCENTS]))
-    return (totals.select(*J.EVALUATION_GROUP, rows.alias("x"))
-            .where(F.col("x.k") > 0)
-            .select(F.col("x.pct").alias("pct"), "c_custkey", "c_name", "c_acctbal", "c_phone",
-                    "n_name", F.col("x.revenue").alias("revenue")))
+    tables = {tag: with_slice(t, tag).withColumnRenamed("slice", f"{tag}_slice")
+              for tag, t in read_sources(spark, folder).items()}
+    slices = [f"{tag}_slice" for tag in tables]
+    joined = J.returned_lines(tables, nation_name=nation_name, order_day=order_day, flag=flag,
+                              extra={tag: [f"{tag}_slice"] for tag in tables})
+    sums = joined.groupBy(*J.EVALUATION_GROUP, F.greatest(*slices).alias("complete")).agg(
+        F.sum(discounted_price()).alias("revenue"))
+    reached = sums.withColumn("pct", F.explode(F.array(*map(F.lit, PERCENTS)))).where("complete <= pct")
+    return reached.groupBy("pct", *J.EVALUATION_GROUP).agg(F.sum("revenue").alias("revenue")).select(
+        "pct", "c_custkey", "c_name", "c_acctbal", "c_phone", "n_name", "revenue")

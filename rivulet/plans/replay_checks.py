@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import records
 from rivulet.operators.numbering import number_rows
+from rivulet.operators.selection import cuts_at
 from rivulet.sources.tables import LAYOUTS, PARENT_LINKS, TABLE_TAGS, read_table
 
 
@@ -151,11 +152,12 @@ def number_replay_lines(spark: SparkSession, folder: str) -> DataFrame:
 def replay_line_at(spark: SparkSession, folder: str, position: int = 75000) -> DataFrame:
     """The line at a zero-based arrival position; empty when there is none.
 
-    Only line numbers are shuffled for numbering; the one matching number is
-    broadcast back to the scan to fetch its text.
+    The position's line number is found by counting ranges, and a filter on it
+    reaches the scan that fetches the text.
     """
     lines = read_replay(spark, folder)
-    numbered = number_rows(lines.select("line_no"), ["line_no"])
-    target = numbered.where(F.col("row_no") == F.lit(position))
-    return (lines.join(F.broadcast(target), "line_no")
-            .select("row_no", "line_no", "line"))
+    if not 0 <= position < lines.count():
+        return lines.where("false").select(F.lit(position).cast("bigint").alias("row_no"), "line_no", "line")
+    [cut] = cuts_at(lines, ["line_no"], [position])
+    return lines.where(F.col("line_no") == cut.key[0]).select(
+        F.lit(position).cast("bigint").alias("row_no"), "line_no", "line")
