@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # Customer columns carried through the chain (market segment is not kept).
 CUSTOMER_FIELDS = ["c_custkey", "c_name", "c_address", "c_nationkey", "c_phone",
                    "c_acctbal", "c_comment"]
+# In a stream nothing splits a hot key, and all customers belong to a few nations.
+# The checkpoints of running streams rely on this number.
+NATION_COPIES = 256
 # The group of the running revenue query: customer and nation attributes.
 CUSTOMER_GROUP = ["c_custkey", "c_name", "c_address", "c_phone", "c_acctbal",
                   "c_comment", "n_name"]
@@ -54,18 +57,23 @@ def filter_returned(lineitem: DataFrame, flag: str | None = "R") -> DataFrame:
 def join_nation_customer(nation: DataFrame, customer: DataFrame,
                          residual: Column | None = None,
                          nation_extra: list[str] = (),
-                         customer_extra: list[str] = ()) -> DataFrame:
+                         customer_extra: list[str] = (), nation_copies: int = 1) -> DataFrame:
     """Customers with their nation name, on c_nationkey = n_nationkey.
 
     ``residual`` is an extra test on each matched pair, evaluated after the
-    key match; by default there is none.
+    key match; by default there is none. With ``nation_copies`` each nation is
+    copied so many times, and its customers spread over the copies.
     """
     n = nation.select("n_nationkey", "n_name", *nation_extra)
     c = customer.select(*CUSTOMER_FIELDS, *customer_extra)
     cond = F.col("c_nationkey") == F.col("n_nationkey")
     if residual is not None:
         cond = cond & residual
-    return c.join(n, cond, "inner")
+    if nation_copies == 1:
+        return c.join(n, cond, "inner")
+    n = n.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(nation_copies - 1))))
+    c = c.withColumn("_spread", F.pmod(F.xxhash64("c_custkey"), F.lit(nation_copies)).cast("int"))
+    return c.join(n, cond & (F.col("_spread") == F.col("_copy")), "inner").drop("_spread", "_copy")
 
 
 def join_customer_orders(nation_customer: DataFrame, orders: DataFrame,
@@ -88,7 +96,7 @@ def returned_lines(tables: dict[str, DataFrame], *, nation_name: str | None = No
                    order_day: str | dt.date | None = None,
                    orders_since: str | dt.date | None = None,
                    flag: str | None = "R",
-                   extra: dict[str, list[str]] | None = None) -> DataFrame:
+                   extra: dict[str, list[str]] | None = None, nation_copies: int = 1) -> DataFrame:
     """The filtered four-table chain: one row per joined combination.
 
     ``tables`` maps ``nation, customer, orders, lineitem`` to frames in the
@@ -100,6 +108,6 @@ def returned_lines(tables: dict[str, DataFrame], *, nation_name: str | None = No
     lineitem = filter_returned(tables["lineitem"], flag)
     nc = join_nation_customer(nation, tables["customer"],
                               nation_extra=extra.get("nation", []),
-                              customer_extra=extra.get("customer", []))
+                              customer_extra=extra.get("customer", []), nation_copies=nation_copies)
     nco = join_customer_orders(nc, orders, orders_extra=extra.get("orders", []))
     return join_orders_lineitem(nco, lineitem, lineitem_extra=extra.get("lineitem", []))

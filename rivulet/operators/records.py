@@ -103,7 +103,7 @@ def _values_ok(stripped: Column, fields: Column, tag: str, any_slice: bool) -> C
     return stripped.rlike(line_pattern(tag, any_slice)) & _fields_fit(fields, _kinds(tag))
 
 
-def line_status(lines: DataFrame) -> DataFrame:
+def line_status(lines: DataFrame, any_slice: bool = False) -> DataFrame:
     """Add ``reason``: null for a valid line, else the first check it fails."""
     df = (with_payload(lines)
           .withColumn("_stripped", strip_trailing_delimiters(F.col("payload")))
@@ -115,7 +115,7 @@ def line_status(lines: DataFrame) -> DataFrame:
     kinds = F.lit(None).cast("array<string>")
     for t in TABLE_TAGS:
         count_ok = F.when(tag == t, count == field_count(t)).otherwise(count_ok)
-        pattern_ok = F.when(tag == t, F.col("_stripped").rlike(line_pattern(t))
+        pattern_ok = F.when(tag == t, F.col("_stripped").rlike(line_pattern(t, any_slice))
                             ).otherwise(pattern_ok)
         kinds = F.when(tag == t, _kinds(t)).otherwise(kinds)
     values_ok = pattern_ok & _fields_fit(F.col("_fields"), kinds)
@@ -165,9 +165,9 @@ def split_text_rows(lines: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:
     return rows.select(*[v.alias(n) for n, v in _typed_values(F.col("_fields"), tag)]), lines.where(~fits)
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
+def quarantine(lines: DataFrame, any_slice: bool = False) -> DataFrame:
     """Every line no parser accepts: ``line_no, line, reason``."""
-    return (line_status(lines).where(F.col("reason").isNotNull())
+    return (line_status(lines, any_slice).where(F.col("reason").isNotNull())
             .select("line_no", "line", "reason"))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import changelog as C
 from rivulet.operators import joins as J
+from rivulet.operators.numbering import number_rows
+from rivulet.operators.scans import running_totals
 from rivulet.plans.revenue import NATION_NAME, ORDER_DAY, RETURN_FLAG, revenue_by_group
 from rivulet.sources.sinks import changelog_csv_options
 from rivulet.sources.tables import RESULT_LOG_SCHEMA, read_sources, read_table
@@ -25,12 +27,26 @@ def read_result_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_changelog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headerless five-column changelog CSV, with its explicit schema.
+    """A headerless five-column changelog, with its explicit schema, from all CSV
+    files below ``path``.
 
-    ``line_no`` follows file order within each file (increasing, not dense).
+    ``line_no`` numbers the rows 0, 1, ... in the order they were written: by file
+    path, which sorts by writing time, and then by place in the file. Values may
+    hold line breaks, so a file is read by one task; write files of moderate size.
     """
-    return (spark.read.schema(CHANGELOG_CSV_SCHEMA).options(**changelog_csv_options()).csv(path)
-            .withColumn("line_no", F.monotonically_increasing_id()))
+    rows = (spark.read.schema(CHANGELOG_CSV_SCHEMA).options(**changelog_csv_options(), multiLine="true",
+                                                            recursiveFileLookup="true").csv(path)
+            .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                    F.monotonically_increasing_id().alias("_place")))
+    return number_rows(rows, ["_file", "_block", "_place"], out="line_no").drop("_file", "_block", "_place")
+
+
+def saved_changelog_updates(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of a saved changelog by ``position``, with the customer group's
+    ``update_no`` 1, 2, ..."""
+    log = read_changelog_csv(spark, path).withColumnRenamed("line_no", "position")
+    return running_totals(log, GROUP, "position", {}, count="update_no").select(
+        "position", "c_custkey", "c_name", "revenue", "c_acctbal", "n_name", "update_no")
 
 
 def compact_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,9 +73,11 @@ def changelog_restart_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_stream_batch(spark: SparkSession, folder: str, nation_name: str = NATION_NAME,
-                           order_day: str = ORDER_DAY, flag: str = RETURN_FLAG) -> DataFrame:
-    """Compacted streamed totals against the batch answer, per customer group."""
-    streamed = C.compact_latest(read_result_log(spark, folder), GROUP).select(
+                           order_day: str = ORDER_DAY, flag: str = RETURN_FLAG,
+                           log: DataFrame | None = None) -> DataFrame:
+    """Compacted streamed totals against the batch answer, per customer group. The
+    changelog is ``log``, by default the table ``result_log``."""
+    streamed = C.compact_latest(read_result_log(spark, folder) if log is None else log, GROUP).select(
         *GROUP, F.col("revenue").alias("stream_revenue"), F.lit(True).alias("_s_in"))
     rows = J.returned_lines(read_sources(spark, folder), nation_name=nation_name,
                             order_day=order_day, flag=flag)
@@ -78,6 +96,7 @@ def reconcile_stream_batch(spark: SparkSession, folder: str, nation_name: str =
     return joined.select(*keys, "stream_revenue", "batch_revenue", status.alias("status"))
 
 
-def write_reconciliation(spark: SparkSession, folder: str, target: str) -> None:
-    """Write the comparison as a Parquet table."""
-    reconcile_stream_batch(spark, folder).write.mode("overwrite").parquet(target)
+def write_reconciliation(spark: SparkSession, folder: str, target: str, changelog: str | None = None) -> None:
+    """Write the comparison as a Parquet table; ``changelog`` may name saved CSV files."""
+    log = read_changelog_csv(spark, changelog) if changelog else None
+    reconcile_stream_batch(spark, folder, log=log).write.mode("overwrite").parquet(target)

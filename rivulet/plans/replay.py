@@ -23,6 +23,7 @@ from rivulet.operators import records
 from rivulet.operators.numbering import number_rows, part_end
 from rivulet.operators.selection import with_part
 from rivulet.plans.revenue import NATION_NAME, ORDER_DAY, RETURN_FLAG
+from rivulet.session import work_dir
 from rivulet.sources.sinks import csv_options
 from rivulet.sources.tables import LAYOUTS, SLICE_ORDER, read_sources
 
@@ -116,14 +117,16 @@ def shuffle_lines(lines: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def build_replay(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The shuffled multiplexed replay: ``table_name, slice, line, position_no``."""
-    lines, _ = replay_lines(spark, folder)
-    return shuffle_lines(lines, seed).select("table_name", "slice", "line", "position_no")
+    """Write the shuffled multiplexed replay as four cumulative files, and list its
+    lines: ``table_name, slice, line, position_no``."""
+    return write_replay(spark, folder, work_dir(spark, "replay"), seed).select(
+        "table_name", "slice", "line", "position_no")
 
 
 def shuffle_replay_slices(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The replay lines with seeded positions: ``position_no, slice, table_name, line``."""
-    return build_replay(spark, folder, seed).select("position_no", "slice", "table_name", "line")
+    lines, _ = replay_lines(spark, folder)
+    return shuffle_lines(lines, seed).select("position_no", "slice", "table_name", "line")
 
 
 def write_replay(spark: SparkSession, folder: str, target: str, seed: int = DEFAULT_SEED) -> DataFrame:

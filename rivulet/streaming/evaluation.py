@@ -15,8 +15,8 @@ from rivulet.session import materialise, work_dir
 from rivulet.sources.sinks import changelog_csv_options
 from rivulet.sources.tables import TABLE_TAGS
 from rivulet.streaming.feeding import feed
-from rivulet.streaming.replay_jobs import GROUP_TYPES, REVENUE_GROUP, read_updates
-from rivulet.streaming.running import running_updates
+from rivulet.streaming.replay_jobs import REVENUE_GROUP, read_updates
+from rivulet.streaming.running import start_running_totals
 from rivulet.streaming.table_jobs import BATCH_ORDER
 
 
@@ -28,14 +28,13 @@ def start_text_revenue(spark: SparkSession, source: str, target: str, checkpoint
         F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
     tables = {tag: records.parse_table(lines, tag) for tag in TABLE_TAGS}
     joined = J.returned_lines(tables, nation_name=nation_name, order_day=order_day, flag=flag,
-                              extra={"lineitem": ["l_linenumber"]}).withColumn("_amount", discounted_price())
+                              extra={"lineitem": ["l_linenumber"]}, nation_copies=J.NATION_COPIES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").options(**changelog_csv_options()).csv(
             f"{target}/updates/batch_id={batch_id}")
 
-    return (running_updates(joined, REVENUE_GROUP, BATCH_ORDER, "_amount", GROUP_TYPES)
-            .writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start())
+    return start_running_totals(joined, checkpoint, REVENUE_GROUP, BATCH_ORDER, discounted_price(), write, endless=True)
 
 
 def totals_at_prefixes(updates: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from rivulet.functions.money import discounted_price
 from rivulet.functions.messages import tuple_text
 from rivulet.operators import joins as J
 from rivulet.sources.tables import TABLE_TAGS
-from rivulet.streaming.replay_jobs import GROUP_TYPES, REVENUE_GROUP
-from rivulet.streaming.running import running_updates
+from rivulet.streaming.replay_jobs import REVENUE_GROUP
+from rivulet.streaming.running import start_running_totals
 from rivulet.streaming.sources import partitions_while_starting, state_partitions, stream_source
 
 # Rows of four table streams carry no arrival number; within a micro-batch a
@@ -33,9 +33,7 @@ def start_table_streams(spark: SparkSession, source: str, target: str, checkpoin
     tables = {tag: stream_source(spark, source, tag) for tag in TABLE_TAGS}
     joined = J.returned_lines(tables, nation_name=nation_name, order_day=order_day,
                               orders_since=orders_since, flag=flag,
-                              extra={"lineitem": ["l_linenumber"]})
-    joined = joined.withColumn("_amount", discounted_price())
-    updates = running_updates(joined, REVENUE_GROUP, BATCH_ORDER, "_amount", GROUP_TYPES)
+                              extra={"lineitem": ["l_linenumber"]}, nation_copies=J.NATION_COPIES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -49,8 +47,7 @@ def start_table_streams(spark: SparkSession, source: str, target: str, checkpoin
         finally:
             batch.unpersist()
 
-    return (updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return start_running_totals(joined, checkpoint, REVENUE_GROUP, BATCH_ORDER, discounted_price(), write)
 
 
 def final_totals(spark: SparkSession, target: str) -> DataFrame:
