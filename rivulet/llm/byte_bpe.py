@@ -5,12 +5,12 @@ The pieces that byte-pair merging works on follow the split rule
     's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
 
 No regular expression runs. A batch of texts becomes one array of code points
-and one of their classes (space, letter, number, other). Each code point acts
-on the open piece in one of two ways: it begins a new piece here (a constant
-function) or goes on with the open one (the identity). Composing such
-functions is associative, so a running maximum over the array composes them
-all at once and gives every code point the start of its piece. The slices feed
-a cache of merged pieces; their offsets stay with the ids for decoding.
+and one of their classes, which also tell what a look at the next code points
+shows. For each class a transition function maps the open piece's state to the
+next state. Composing such functions is associative: the array is cut into blocks
+whose functions are composed side by side, the blocks' functions give each block
+its first state, and the states tell where pieces begin. The slices feed a cache of
+merged pieces; their offsets stay with the ids for decoding.
 """
 
 from __future__ import annotations
@@ -47,36 +47,75 @@ def code_point_classes() -> np.ndarray:
     return table
 
 
+# States of the open piece: closed for what follows; a run of letters, numbers, other
+# characters or white space; a space that joins the next word; an apostrophe that
+# began a piece; the first letter of re, ve or ll after it.
+CLOSED, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_SPACES, JOINING, QUOTED, HALF = range(8)
+# Classes beyond the first four: an apostrophe; one of the letters s, t, m, d; the
+# first letter of re, ve, ll; the last white space before a word, plain or not.
+QUOTE, SHORT, PAIR, PLAIN_LAST, OTHER_LAST = range(4, 9)
+CLASSES = 9
+
+
+@lru_cache(1)
+def transitions() -> tuple[np.ndarray, np.ndarray]:
+    """Next state and whether a piece begins, at ``class * 8 + state``. The classes
+    follow once more for the first code point of a text, which any state begins anew."""
+    leads_to = {LETTER: IN_LETTERS, SHORT: IN_LETTERS, PAIR: IN_LETTERS, NUMBER: IN_NUMBERS, OTHER: IN_OTHERS,
+                QUOTE: QUOTED, SPACE: IN_SPACES, PLAIN_LAST: JOINING, OTHER_LAST: CLOSED}
+    begun = np.repeat(np.array([leads_to[c] for c in range(CLASSES)], np.intp), 8).reshape(CLASSES, 8)
+    after, begins = begun.copy(), np.ones((CLASSES, 8), bool)
+    joined = [(c, s, leads_to[c]) for c, s in (
+        (LETTER, IN_LETTERS), (SHORT, IN_LETTERS), (PAIR, IN_LETTERS), (NUMBER, IN_NUMBERS), (SPACE, IN_SPACES),
+        (LETTER, JOINING), (SHORT, JOINING), (PAIR, JOINING), (NUMBER, JOINING))]
+    joined += [(c, s, IN_OTHERS) for c in (OTHER, QUOTE) for s in (IN_OTHERS, JOINING, QUOTED)]
+    joined += [(SHORT, QUOTED, CLOSED), (PAIR, QUOTED, HALF), *((c, HALF, CLOSED) for c in (LETTER, SHORT, PAIR))]
+    for kind, state, following in joined:
+        after[kind, state], begins[kind, state] = following, False
+    return (np.concatenate([after, np.repeat(begun[:, :1], 8, axis=1)]).ravel(),
+            np.concatenate([begins, np.ones_like(begins)]).ravel())
+
+
+def states_before(kinds: np.ndarray) -> np.ndarray:
+    """The state in which each code point finds the open piece, by composing transition functions."""
+    after, _ = transitions()
+    width = int(len(kinds) ** 0.5) + 1
+    blocks = -(-len(kinds) // width)
+    # What pads the last block follows all code points, so its class doesn't matter.
+    steps = np.ascontiguousarray(np.pad(kinds.astype(np.intp) * 8, (0, blocks * width - len(kinds)))
+                                 .reshape(blocks, width).T)
+    composed = np.repeat(np.arange(8)[:, None], blocks, axis=1)
+    for step in steps:
+        composed = after.take(step + composed)
+    state, entered = CLOSED, []
+    for function in composed.T.tolist():
+        entered.append(state)
+        state = function[state]
+    states, found = np.array(entered), np.empty((width, blocks), np.uint8)
+    for i, step in enumerate(steps):
+        found[i] = states
+        states = after.take(step + states)
+    return found.T.ravel()[:len(kinds)]
+
+
 def piece_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Ascending positions at which pieces begin in texts laid end to end."""
     n = len(codes)
     if not n:
         return np.zeros(0, np.int64)
-    kind = code_point_classes()[codes]
+    kinds = code_point_classes()[codes]
     first = np.zeros(n + 1, bool)
     first[text_starts] = True
-    first[n] = True
-    begins = first[:n].copy()
-    begins[1:] |= kind[1:] != kind[:-1]
-    # The last white space before a word stands alone, and a plain space joins the word.
-    before_word = np.zeros(n, bool)
-    before_word[:-1] = (kind[:-1] == SPACE) & (kind[1:] != SPACE) & ~first[1:n]
-    begins |= before_word
-    begins[1:] &= ~(before_word & (codes == 32))[:-1]
-    # An apostrophe that begins a piece takes s, t, m, d or re, ve, ll with it.
-    quote = np.flatnonzero((codes == 39) & begins)
-    padded = np.concatenate([codes, np.zeros(2, codes.dtype)])
-    one, two = padded[quote + 1], padded[quote + 2]
-    pair = (one << 8) | two
-    short = np.isin(one, [ord(c) for c in "stmd"]) & ~first[quote + 1]
-    long = (np.isin(pair, [(ord(a) << 8) | ord(b) for a, b in ("re", "ve", "ll")])
-            & ~first[quote + 1] & ~first[np.minimum(quote + 2, n)])
-    begins[quote[short | long] + 1] = False
-    after = np.concatenate([quote[short] + 2, quote[long] + 3])
-    begins[after[after < n]] = True
-    # Compose "begin here" and "go on" over the array: each point's piece start.
-    at = np.arange(n, dtype=np.int32)
-    return np.flatnonzero(np.maximum.accumulate(np.where(begins, at, 0)) == at)
+    inside = np.flatnonzero(~first[1:n])  # code points with another one after them
+    last = inside[(kinds[inside] == SPACE) & (kinds[inside + 1] != SPACE)]
+    pair = (codes[inside] << 8) | codes[inside + 1]
+    pairs = inside[np.isin(pair, [(ord(a) << 8) | ord(b) for a, b in ("re", "ve", "ll")])]
+    kinds[codes == ord("'")] = QUOTE
+    kinds[np.isin(codes, [ord(c) for c in "stmd"])] = SHORT
+    kinds[pairs] = PAIR
+    kinds[last] = np.where(codes[last] == 32, PLAIN_LAST, OTHER_LAST)
+    kinds[text_starts] += CLASSES
+    return np.flatnonzero(transitions()[1].take(kinds.astype(np.intp) * 8 + states_before(kinds)))
 
 
 class PieceCache(dict):

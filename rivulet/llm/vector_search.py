@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rivulet.sources.tables import read_table
 
 SCALE = 1024  # components are floor(SCALE * x)
-SEGMENTS = (4, 16)  # coarse to fine
+SEGMENTS = (4, 16, 32)  # coarse to fine
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 16384
 _FOUND = "query_id long, vec_id long, score long"
 

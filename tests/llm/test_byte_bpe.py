@@ -5,7 +5,8 @@ import random
 import numpy as np
 import tiktoken
 
-from rivulet.llm.byte_bpe import decode_ids, encode_corpus, encode_documents, encode_texts
+from rivulet.llm.byte_bpe import (CLASSES, decode_ids, encode_corpus, encode_documents, encode_texts,
+                                    states_before, transitions)
 from rivulet.llm.documents import read_vocabulary
 from tests.llm.rows import LONG, documents
 
@@ -18,7 +19,7 @@ PLAIN = tiktoken.Encoding("plain", pat_str=RULE, special_tokens={}, mergeable_ra
 def test_ids_equal_the_regular_expression_path():
     rng = random.Random(2)
     parts = ["'", "s", "'re", "'ll", "ve", " ", "  ", "\n", "\t", " ", "　", "a", "É", "7", "½", "!", "_",
-             "漢字", "é", "😀", "\x1c", " ", "'S", "d'", "\r\n"]
+             "漢字", "é", "😀", "\x1c", " ", "'S", "d'", "\r\n", "r", "e", "l", "'v"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4000)] + ["", LONG]
     encoded = encode_texts([t.encode() for t in texts], RANKS)
     for text, (ids, offsets) in zip(texts, encoded, strict=True):
@@ -28,6 +29,18 @@ def test_ids_equal_the_regular_expression_path():
         assert b"".join(decode_ids(ids[a:b], RANKS) for a, b in zip(bounds, bounds[1:])) == text.encode()
 
 
+def test_states_don_t_depend_on_how_blocks_are_cut():
+    rng = np.random.default_rng(6)
+    after, _ = transitions()
+    for n in (1, 2, 3, 50, 1000):
+        kinds = rng.integers(0, CLASSES, n).astype(np.uint8)
+        state, expected = 0, []
+        for kind in kinds.tolist():
+            expected.append(state)
+            state = int(after[kind * 8 + state])
+        assert states_before(kinds).tolist() == expected
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [None, "", "it's", "it's"], ids=[1, 2, 3, 4], offsets=["x"] * 4)
     rows = {r.doc_id: r.ids for r in encode_documents(docs, RANKS).collect()}
