@@ -159,7 +159,9 @@ def _search_cells(queries: DataFrame, indexed: DataFrame, percent: int) -> DataF
     """Links between the queries and the indexed sets that meet in a cell."""
 
     def rows(table: pa.Table) -> list[tuple[int, np.ndarray]]:
-        return [(n, np.frombuffer(s, _U)) for n, s in zip(table["node"].to_pylist(), table["shingles"].to_pylist())]
+        # A set comes more than once where the id of its document repeats.
+        sets = dict(zip(table["node"].to_pylist(), table["shingles"].to_pylist()))
+        return [(n, np.frombuffer(s, _U)) for n, s in sets.items()]
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         edges = link_cell(rows(asked), rows(held), percent) if asked.num_rows and held.num_rows else []
@@ -233,18 +235,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         for batch in batches:
             at = 0
             for nodes, texts in pieces(batch):
-                yield pa.record_batch([pa.array(nodes, pa.int64()), batch.column(2).slice(at, len(nodes)), pa.array(
-                    [shingle_set(t, width).tobytes() for t in texts], pa.binary())], names=["node", "block", "shingles"])
+                kept = [c.slice(at, len(nodes)) for c in batch.columns[2:]]
+                yield pa.record_batch([pa.array(nodes, pa.int64()), *kept, pa.array(
+                    [shingle_set(t, width).tobytes() for t in texts], pa.binary())],
+                    names=["node", "block", "chunks", "shingles"])
                 at += len(nodes)
 
     standing = (described.join(blocks, "node").groupBy("node", F.col("component").alias("block"))
                          .agg(F.min("doc_id").alias("doc_id")))
     chunks = F.ceil(F.count(F.lit(1)) / CHUNK).alias("chunks")
     sized = standing.join(standing.groupBy("block").agg(chunks), "block")
-    sets = (rows.join(sized.select("doc_id", "node", "block"), "doc_id").select("node", "text", "block")
-                 .mapInArrow(read_sets, "node long, block long, shingles binary"))
-    sets = materialise(sets.dropDuplicates(["node"]).join(sized.select("node", "chunks"), "node")
-                           .withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks"))), "ngram-join")
+    sets = (rows.join(sized, "doc_id").select("node", "text", "block", "chunks")
+                .mapInArrow(read_sets, "node long, block long, chunks long, shingles binary"))
+    sets = materialise(sets.withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks"))), "ngram-join")
     columns = ["block", "asked", "held", "node", "shingles"]
     links = materialise(_search_cells(
         sets.withColumn("asked", F.col("chunk")).withColumn("held", F.lit(0).cast("long")).select(columns),

@@ -35,3 +35,10 @@ def test_classes_equal_brute_force(spark, monkeypatch):
         rows = sorted(tuple(r) for r in near_duplicates(docs, width, percent).collect())
         assert rows == expected(texts, width, percent)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_repeated_ids_are_one_document(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text), (1, text), (1, text), (5, text + " x"), (5, text + " x"), (9, "other words than those above")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1)] * 3 + [(5, 1)] * 2 + [(9, 9)]
