@@ -26,11 +26,6 @@ def strip_trailing_delimiters(text: Column) -> Column:
     return F.regexp_replace(text, r"\|+$", "")
 
 
-def split_fields(text: Column) -> Column:
-    """Split at every pipe after dropping trailing empty fields."""
-    return F.split(strip_trailing_delimiters(text), PIPE_RE, -1)
-
-
 def last_field(text: Column) -> Column:
     """The last field left after trailing empty fields are dropped; '' if none."""
     return F.substring_index(strip_trailing_delimiters(text), PIPE, -1)

@@ -140,17 +140,18 @@ def _typed_values(fields: Column, tag: str) -> list[tuple[str, Column]]:
     return out
 
 
-def parse_table(lines: DataFrame, tag: str, any_slice: bool = False) -> DataFrame:
+def parse_table(lines: DataFrame, tag: str, any_slice: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of the valid ``tag`` lines: ``line_no, slice`` then the
     table's columns. Repeated lines give repeated rows. With ``any_slice`` the
-    slice tag isn't checked, and is null if it is no number."""
+    slice tag isn't checked, and is null if it is no number. ``keep`` names further
+    columns of ``lines`` to go first."""
     cols = LAYOUTS[tag]
     df = (with_payload(lines)
           .where(F.col("table_name") == tag)
           .withColumn("_stripped", strip_trailing_delimiters(F.col("payload")))
           .withColumn("_fields", F.split(F.col("_stripped"), PIPE_RE, -1)))
     df = df.where(_values_ok(F.col("_stripped"), F.col("_fields"), tag, any_slice))
-    return df.select(F.col("line_no"),
+    return df.select(*keep, F.col("line_no"),
                      F.get(F.col("_fields"), len(cols)).try_cast("int").alias("slice"),
                      *[v.alias(n) for n, v in _typed_values(F.col("_fields"), tag)])
 

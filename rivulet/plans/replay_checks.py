@@ -8,12 +8,16 @@ from the distributed numbering operator, never from a global window.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators import records
+from rivulet.operators.inference import infer_types, tagged_fields, typed_rows
 from rivulet.operators.numbering import number_rows
 from rivulet.operators.selection import cuts_at
+from rivulet.session import materialise, work_dir
 from rivulet.sources.tables import LAYOUTS, PARENT_LINKS, TABLE_TAGS, read_table
 
 
@@ -161,3 +165,17 @@ def replay_line_at(spark: SparkSession, folder: str, position: int = 75000) -> D
     [cut] = cuts_at(lines, ["line_no"], [position])
     return lines.where(F.col("line_no") == cut.key[0]).select(
         F.lit(position).cast("bigint").alias("row_no"), "line_no", "line")
+
+
+def infer_replay_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the replay's four tables with column types inferred from all values;
+    returns the types and the counts that decided them."""
+    target = work_dir(spark, "inferred-tables")
+    rows = tagged_fields(read_replay(spark, folder))
+    types = materialise(infer_types(rows), "inferred-types")
+    kinds = defaultdict(list)
+    for row in types.orderBy("position").collect():  # one row per column
+        kinds[row.table_name].append(row.inferred_type)
+    for table, columns in kinds.items():
+        typed_rows(rows, table, columns).write.parquet(f"{target}/{table}")
+    return types

@@ -1,5 +1,10 @@
+import datetime as dt
+import re
+from collections import Counter, defaultdict
+
 import pytest
 
+from rivulet.operators.inference import SORTS, infer_types, typed_rows
 from rivulet.plans import replay_checks as P
 from rivulet.plans import replay_sql as S
 from tests.compare import assert_same_rows, oracle, spark_rows
@@ -53,3 +58,39 @@ def test_numbering_spreads_over_partitions(spark, sf):
     numbered = number_rows(lines.withColumn("k", lines.line_no * 0), ["k"], partitions=5)
     got = sorted(r.row_no for r in numbered.select("row_no").collect())
     assert got == list(range(lines.count()))
+
+
+def sort_of(value):
+    if value == "":
+        return "empties"
+    if re.fullmatch("-?[0-9]+", value):
+        return "integers" if -2 ** 63 <= int(value) < 2 ** 63 else "decimals"
+    if re.fullmatch(r"-?[0-9]+\.[0-9]+", value):
+        return "decimals"
+    try:
+        return "dates" if re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", value) and dt.date.fromisoformat(value) else "texts"
+    except ValueError:
+        return "texts"
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_inferred_types_fit_all_values(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    counts = defaultdict(Counter)
+    for row in P.read_replay(spark, path).collect():
+        fields = (row.line[1:-1] if row.line.startswith('"') else row.line).split("|")
+        if {"nation": 6, "customer": 10, "orders": 11, "lineitem": 18}.get(fields[-1]) == len(fields):
+            for i, value in enumerate(fields[:-2]):
+                counts[fields[-1], i][sort_of(value)] += 1
+    found = P.infer_replay_types(spark, path).collect()
+    assert {(r.table_name, r.position): {s: r[s] for s in SORTS if r[s]} for r in found} == dict(counts)
+
+
+def test_one_late_value_decides_a_type(spark):
+    # Values made up for the test: each column has one that rules out a narrower type.
+    columns = [["1", "2", "x"], ["1", "", "2.5"], ["1", "2", "-3"], ["2020-01-01", "", "2020-02-29"], ["2020-01-01", "1", ""],
+               ["", "", ""], ["2020-01-01", "2020-02-30", ""], ["9" * 19, "1", ""], ["1\n", "", ""]]
+    rows = spark.createDataFrame([("t", list(v)) for v in zip(*columns)], "table_name string, fields array<string>")
+    found = [r.inferred_type for r in infer_types(rows).orderBy("position").collect()]
+    assert found == ["string", "double", "bigint", "date", "string", "string", "string", "double", "string"]
+    assert typed_rows(rows, "t", found).dtypes[3] == ("c3", "date")
