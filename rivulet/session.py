@@ -8,6 +8,8 @@ system; the library never falls back to a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,27 +65,48 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 _made: list[str] = []  # folders this process made under a checkpoint root
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)  # those of the current step
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     path = f"{checkpoint_root(spark).rstrip('/')}/rivulet/{job}-{uuid.uuid4().hex}"
-    _made.append(path)
+    passing = _passing.get()
+    (_made if passing is None else passing).append(path)
     return path
 
 
-def remove_work_dirs(spark: SparkSession) -> int:
-    """Delete every folder that ``work_dir`` named in this process; returns how
-    many there were. Call it once results that read from them are written."""
+def _remove(spark: SparkSession, paths: list[str]) -> int:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
-    while _made:
-        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+    while paths:
+        path = jvm.org.apache.hadoop.fs.Path(paths.pop())
         removed += bool(path.getFileSystem(conf).delete(path, True))
     return removed
 
 
+def remove_work_dirs(spark: SparkSession) -> int:
+    """Delete every folder that ``work_dir`` named in this process; returns how
+    many there were. Call it once results that read from them are written."""
+    return _remove(spark, _made)
+
+
+def materialise_alone(spark: SparkSession, job: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``build`` returns like ``materialise``, then delete the work folders
+    that it made on the way."""
+    path = work_dir(spark, job)
+    made: list[str] = []
+    outer = _passing.set(made)
+    try:
+        df = build()
+        df.write.parquet(path)
+    finally:
+        _passing.reset(outer)
+        _remove(spark, made)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialise(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet to a new shared work folder and read it back.
 
