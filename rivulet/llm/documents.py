@@ -25,7 +25,7 @@ def id_and_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(docs[id_col].cast("bigint").alias("doc_id"), text.alias("text"))
 
 
-def pieces(batch: pa.RecordBatch, most_bytes: int = 4 << 20) -> Iterator[tuple[list, list[bytes]]]:
+def pieces(batch: pa.RecordBatch, most_bytes: int = 1 << 20) -> Iterator[tuple[list, list[bytes]]]:
     """Ids and texts of a batch in runs of about ``most_bytes``, texts whole."""
     ids, texts = batch.column(0).to_pylist(), batch.column(1)
     start, held = 0, 0

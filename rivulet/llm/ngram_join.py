@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
 from rivulet.llm.documents import id_and_bytes, pieces, read_documents
-from rivulet.session import materialise
+from rivulet.session import materialise, materialise_alone
 
 CHUNK = 1024  # sets on either side of a cell
 SPARE = 3  # signatures beyond the guaranteed ones, to do without common ones
@@ -185,9 +185,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     ``component_id`` is the smallest id reachable over links, the document's
     own if it has none. Null texts and texts without words have no shingles and
     link with nothing; rows that repeat an id are one document. Sets are told
-    apart by 64-bit hashes.
+    apart by 64-bit hashes. The result is written, and what led to it deleted.
     """
     rows = id_and_bytes(docs, id_col, text_col)
+    return materialise_alone(docs.sparkSession, "near-duplicates", lambda: _classes(rows, width, percent))
+
+
+def _classes(rows: DataFrame, width: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
