@@ -52,10 +52,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A document that the mix takes twice or three times is repeated."""
-    rows, key = numbered(docs)
-    repeats = mixing.mix_sources(rows, id_col=key, place_cols=("doc_id", "text")).where("copies > 0").select(
-        F.col("doc_id").alias(key), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return rows.join(repeats.select(key), key).select(docs.columns)
+    return mixing.mixed_rows(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

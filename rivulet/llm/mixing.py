@@ -50,22 +50,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_copies: in
     return shared.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_copies: int = 3,
-                seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source", place_cols: tuple[str, ...] = ()) -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, taken, copies``.
+def _sized(docs: DataFrame, text_col: str, source_col: str, place_cols: tuple[str, ...], seed: int) -> list[Column]:
+    """``source, size, place``: the place is a hash of ``place_cols``."""
+    place = F.shiftrightunsigned(F.xxhash64(*[docs[c] for c in place_cols], F.lit(seed)), 64 - LEVEL_BITS * LEVELS)
+    return [docs[source_col].alias("source"), word_count(docs[text_col]).alias("size"), place.alias("place")]
 
-    ``size`` counts words, ``taken`` the words the mix takes with repeats, which
-    is ``size`` times ``copies``: the source's whole copies, and one more below
-    the threshold.
-    Null texts and texts without words have size 0 and take 0; a null source is
-    a source of its own; repeated rows share one hash and so one decision. An
-    empty table gives no rows. The hash is that of the id, or of ``place_cols``
-    where the id is a row key that another run may deal out differently.
-    """
-    place = F.shiftrightunsigned(F.xxhash64(*[docs[c] for c in place_cols or (id_col,)], F.lit(seed)), 64 - LEVEL_BITS * LEVELS)
-    sized = materialise(docs.select(docs[id_col].alias("doc_id"), docs[source_col].alias("source"),
-                                    word_count(docs[text_col]).alias("size"), place.alias("place")), "mixing")
+
+def plan_sources(sized: DataFrame, weights: tuple[float, ...], most_copies: int) -> DataFrame:
+    """``source, source_size, target, copies, below`` from rows with ``source, size, place``:
+    a document is taken ``copies`` times, and once more if its place is under ``below``."""
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, most_copies)
     copies = F.when(F.col("source_size") > 0,
@@ -77,12 +70,50 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_co
     edge = plan.select("source", F.col("budget").alias("left"), F.lit(0).cast("bigint").alias("bucket"))
     for level in range(1, LEVELS + 1):
         edge = _refine(sized, edge, level)
-    plan = materialise(plan.alias("p").join(edge.alias("e"), F.expr("p.source <=> e.source"), "left").select(
+    return materialise(plan.alias("p").join(edge.alias("e"), F.expr("p.source <=> e.source"), "left").select(
         "p.*", F.coalesce("e.bucket", F.lit(0)).alias("below")), "mixing")
-    copies = F.col("p.copies") + (F.col("d.place") < F.col("p.below")).cast("bigint")
+
+
+def _copies() -> Column:
+    return F.col("p.copies") + (F.col("d.place") < F.col("p.below")).cast("bigint")
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_copies: int = 3,
+                seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
+                source_col: str = "source") -> DataFrame:
+    """One row per document: ``doc_id, size, source_size, target, taken, copies``.
+
+    ``size`` counts words, ``taken`` the words the mix takes with repeats, which
+    is ``size`` times ``copies``: the source's whole copies, and one more below
+    the threshold.
+    Null texts and texts without words have size 0 and take 0; a null source is
+    a source of its own; repeated rows share one hash and so one decision. An
+    empty table gives no rows.
+    """
+    sized = materialise(docs.select(docs[id_col].alias("doc_id"),
+                                    *_sized(docs, text_col, source_col, (id_col,), seed)), "mixing")
+    plan = plan_sources(sized, weights, most_copies)
     return (sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source"))
                  .select("d.doc_id", "d.size", "p.source_size", "p.target",
-                         (F.col("d.size") * copies).alias("taken"), copies.alias("copies")))
+                         (F.col("d.size") * _copies()).alias("taken"), _copies().alias("copies")))
+
+
+def mixed_rows(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_copies: int = 3,
+               seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
+               source_col: str = "source") -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it, with the same columns.
+
+    Decisions follow from a row's source and the hash of its id and text, so texts are
+    neither numbered nor shuffled: the one row per source joins them where they are.
+    Ids may be null or repeated; an empty table stays empty.
+    """
+    sizes = _sized(docs, text_col, source_col, (id_col, text_col), seed)
+    plan = plan_sources(materialise(docs.select(*sizes), "mixing"), weights, most_copies)
+    source, _, place = sizes
+    return (docs.select(F.struct("*").alias("row"), source, place).alias("d")
+                .join(plan.alias("p"), F.expr("d.source <=> p.source"))
+                .select("d.row", F.explode(F.array_repeat(F.lit(0), _copies().cast("int"))))
+                .select("row.*"))
 
 
 def _refine(sized: DataFrame, edge: DataFrame, level: int) -> DataFrame:
