@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators import records
 from rivulet.sources.tables import LAYOUTS, TABLE_TAGS, ddl
-from rivulet.streaming.keyed_tables import KeyedTable
+from rivulet.streaming.keyed_tables import BucketedTable
 from rivulet.streaming.sources import stream_replay_lines
 
 DESTINATIONS = [*TABLE_TAGS, "quarantine"]
@@ -115,14 +115,14 @@ UPSERT_KEYS = {"customer": "c_custkey", "orders": "o_orderkey"}
 
 
 def start_upsert(spark: SparkSession, source: str, target: str, checkpoint: str, tag: str,
-                 max_files: int | None = None) -> StreamingQuery:
+                 max_files: int | None = None, buckets: int = 16) -> StreamingQuery:
     """Merge the valid ``tag`` lines of the replay into a table keyed by the
     table's key, a later line replacing an earlier one.
 
     The row with the greatest line number stays, so repeated lines, reruns and
     restarts leave the table unchanged.
     """
-    table = KeyedTable(spark, target)
+    table = BucketedTable(spark, target, buckets)
     lines = stream_replay_lines(spark, source, max_files=max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -133,7 +133,7 @@ def start_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 
 def read_upserted(spark: SparkSession, target: str, tag: str) -> DataFrame:
-    return KeyedTable(spark, target).read().select(*[c for c, _ in LAYOUTS[tag]], "line_no")
+    return BucketedTable(spark, target).read().select(*[c for c, _ in LAYOUTS[tag]], "line_no")
 
 
 def _upsert_job(spark: SparkSession, folder: str, tag: str) -> DataFrame:

@@ -15,7 +15,7 @@ from rivulet.functions.money import discounted_price
 from rivulet.operators import joins as J
 from rivulet.operators import records
 from rivulet.session import work_dir
-from rivulet.streaming.keyed_tables import KeyedTable
+from rivulet.streaming.keyed_tables import BucketedTable, KeyedTable
 from rivulet.streaming.sources import stream_replay_lines
 
 ROW_KEYS = {"nation": ["n_nationkey"], "customer": ["c_custkey"], "orders": ["o_orderkey"],
@@ -49,10 +49,11 @@ def touched_customers(arrived: dict[str, DataFrame], orders_before: DataFrame,
 
 def start_latest_revenue(spark: SparkSession, source: str, target: str, checkpoint: str, *,
                          orders_since: str = "1995-03-13", flag: str = "R", max_files: int | None = None,
-                         file_glob: str = "replay_lines*.parquet", recursive: bool = False) -> StreamingQuery:
+                         file_glob: str = "replay_lines*.parquet", recursive: bool = False,
+                         buckets: int = 16) -> StreamingQuery:
     """Keep ``target/totals``, one row per customer, and the current rows of each
     table beside it. Lines may come in any order: the greatest line number wins."""
-    tables = {tag: KeyedTable(spark, f"{target}/{tag}") for tag in ROW_KEYS}
+    tables = {tag: BucketedTable(spark, f"{target}/{tag}", buckets) for tag in ROW_KEYS}
     totals = KeyedTable(spark, f"{target}/totals")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
