@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators.numbering import number_rows, slice_index
+from rivulet.plans.payments import payment_sides
 from rivulet.plans.replay_checks import read_replay
 from rivulet.session import materialise, work_dir
-from rivulet.sources.tables import read_table
-from rivulet.streaming.matching import SIDE_SCHEMA, start_match_once
+from rivulet.streaming.matching import both_sides, start_matching
 from rivulet.streaming.replay_jobs import REVENUE_GROUP, read_updates, start_running_revenue
 from rivulet.streaming.sources import partitions_while_starting, state_partitions
 
@@ -72,11 +72,7 @@ def payment_match_stream_cuts(spark: SparkSession, folder: str, cuts: tuple[int,
     """The pairs of one-to-one payment matching when all payments arrive in 1, 4
     and 16 micro-batches; ``carried`` tells that a pair's earlier row waited from
     an earlier batch."""
-    columns = ["seq", "order_ref", "source", "status", "amount"]
-    app = read_table(spark, folder, "app_payments").withColumn("status", F.lit(None).cast("string"))
-    partner = read_table(spark, folder, "partner_payments")
-    both = app.select(F.lit("left").alias("side"), *columns).unionByName(
-        partner.select(F.lit("right").alias("side"), *columns))
+    both = both_sides(*payment_sides(spark, folder))
     rows = materialise(number_rows(both, ["seq"], out="_row_no"), "payment_parts")
     total, found = rows.count(), None
     for n in cuts:
@@ -86,16 +82,17 @@ def payment_match_stream_cuts(spark: SparkSession, folder: str, cuts: tuple[int,
             rows.where(part == i).drop("_row_no").write.parquet(f"{w}/staged/{i}")
 
         def start(w: str = w) -> StreamingQuery:
-            arriving = (spark.readStream.schema(SIDE_SCHEMA).option("recursiveFileLookup", "true")
+            arriving = (spark.readStream.schema(both.schema).option("recursiveFileLookup", "true")
                         .parquet(f"{w}/source"))
-            return start_match_once(arriving, f"{w}/pairs", f"{w}/checkpoint")
+            return start_matching(arriving, f"{w}/pairs", f"{w}/checkpoint", "once",
+                                  lambda pairs: pairs.drop("left_row", "right_row"), endless=True)
 
         feed(spark, f"{w}/staged", f"{w}/source", [list(range(1, n + 1))], start)
         earlier = rows.select(F.col("seq").alias("_first"), part.alias("_first_part"))
         pairs = (spark.read.parquet(f"{w}/pairs")
                  .join(earlier, F.least("left_seq", "right_seq") == F.col("_first"))
                  .withColumn("batch_no", F.col("batch_id").cast("int") + 1)
-                 .select(F.lit(n).alias("cuts"), "order_ref", "left_seq", "right_seq", "trigger_side",
+                 .select(F.lit(n).alias("cuts"), F.col("key").alias("order_ref"), "left_seq", "right_seq", "trigger_side",
                          "batch_no", (F.col("_first_part") < F.col("batch_no")).alias("carried")))
         found = pairs if found is None else found.unionByName(pairs)
     return found
