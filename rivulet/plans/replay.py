@@ -154,24 +154,25 @@ def replay_roundtrip_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Source rows that do not come back equal after writing them as replay
     lines and parsing the lines back (copies merged), and why.
 
-    Each distinct row is written and parsed back within the same row, so the
-    check is one pass with no join."""
+    Each row is written and parsed back within the same row; only rows that do not
+    survive are grouped, to merge their copies."""
     out = None
     for tag, table in read_sources(spark, folder).items():
         cols = [c for c, _ in LAYOUTS[tag]]
         first = cols[0]
-        # The line is an output of the aggregation (a function of its group),
-        # so the parser below reads one materialised column.
-        rows = table.groupBy(*cols).agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first(records.first_forbidden_column(tag)).alias("_bad"),
-            F.first(csv_wrap(records.replay_payload(tag, F.lit(25)))).alias("_line"))
+        # Exploding the line makes it a column that the parser below reads many times
+        # but that is worked out once.
+        line = csv_wrap(records.replay_payload(tag, F.lit(25)))
+        rows = table.select("*", records.first_forbidden_column(tag).alias("_bad"),
+                            F.explode(F.array(line)).alias("_line"))
         rows = records.parse_inline(rows, "_line", tag, "_p_")
         same = F.col("_p_ok")
         for c in cols:
             same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
         reason = F.when(F.col("_bad").isNotNull(), "rejected").when(~same, "changed")
-        part = (rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+        # A filter on the reason would parse the line again for every column it tests.
+        lost = rows.select(*cols, F.explode(F.array_compact(F.array(reason))).alias("reason"))
+        part = (lost.groupBy(*cols, "reason").agg(F.count(F.lit(1)).alias("copies"))
                 .select(F.lit(tag).alias("table_name"), F.col(first).cast("bigint").alias("first_key"),
                         _line_number(tag).alias("line_number"), "copies", "reason"))
         out = part if out is None else out.unionByName(part)
