@@ -29,6 +29,24 @@ def part_of_position(row_no: str, total: int, parts: int):
     return slice_index(F.col(row_no), F.lit(total), parts) + 1
 
 
+def part_end(total: int, part: int, parts: int) -> int:
+    """Rows in the first ``part`` parts."""
+    return total // parts * part + min(part, total % parts)
+
+
+def stage_parts(rows: DataFrame, total: int, parts: int, staged: str) -> None:
+    """Write numbered ``rows`` to ``staged/<part>``, all parts in one pass."""
+    part = part_of_position("_row_no", total, parts).alias("part")
+    rows.select(*[c for c in rows.columns if c != "_row_no"], part).write.partitionBy("part").parquet(staged)
+    path = rows.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(staged).getFileSystem(rows.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    for i in range(1, parts + 1):
+        if part_end(total, i, parts) == part_end(total, i - 1, parts):
+            rows.drop("_row_no").limit(0).write.parquet(f"{staged}/{i}")
+        elif not fs.rename(path(f"{staged}/part={i}"), path(f"{staged}/{i}")):
+            raise OSError(f"cannot name part {i} in {staged}")
+
+
 def feed(spark: SparkSession, staged: str, source: str, runs: list[list[int]],
          start: Callable[[], StreamingQuery]) -> None:
     """Move the folders ``staged/<part>`` to ``source`` one after the other, each
@@ -77,9 +95,7 @@ def payment_match_stream_cuts(spark: SparkSession, folder: str, cuts: tuple[int,
     total, found = rows.count(), None
     for n in cuts:
         w = work_dir(spark, f"payment_match_{n}")
-        part = part_of_position("_row_no", total, n)
-        for i in range(1, n + 1):
-            rows.where(part == i).drop("_row_no").write.parquet(f"{w}/staged/{i}")
+        stage_parts(rows, total, n, f"{w}/staged")
 
         def start(w: str = w) -> StreamingQuery:
             arriving = (spark.readStream.schema(both.schema).option("recursiveFileLookup", "true")
@@ -88,11 +104,12 @@ def payment_match_stream_cuts(spark: SparkSession, folder: str, cuts: tuple[int,
                                   lambda pairs: pairs.drop("left_row", "right_row"), endless=True)
 
         feed(spark, f"{w}/staged", f"{w}/source", [list(range(1, n + 1))], start)
-        earlier = rows.select(F.col("seq").alias("_first"), part.alias("_first_part"))
+        # Parts follow each other in arrival order, so their first rows tell a row's part.
+        firsts = rows.where(F.col("_row_no").isin([part_end(total, i, n) for i in range(n)])).select("seq").collect()
+        first_part = sum((F.when(F.least("left_seq", "right_seq") >= r.seq, 1).otherwise(0) for r in firsts), F.lit(0))
         pairs = (spark.read.parquet(f"{w}/pairs")
-                 .join(earlier, F.least("left_seq", "right_seq") == F.col("_first"))
                  .withColumn("batch_no", F.col("batch_id").cast("int") + 1)
                  .select(F.lit(n).alias("cuts"), F.col("key").alias("order_ref"), "left_seq", "right_seq", "trigger_side",
-                         "batch_no", (F.col("_first_part") < F.col("batch_no")).alias("carried")))
+                         "batch_no", (first_part < F.col("batch_no")).alias("carried")))
         found = pairs if found is None else found.unionByName(pairs)
     return found

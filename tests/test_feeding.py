@@ -32,6 +32,16 @@ def test_every_cut_gives_the_same_payment_pairs(spark, request, folder):
     assert not found[found.cuts == 1].carried.any() and found[found.cuts == 4].carried.any()
 
 
+def test_parts_are_staged_in_one_pass(spark, tmp_path):
+    rows = spark.range(10).selectExpr("id * 3 seq", "id _row_no")
+    for total, parts, sizes in ((10, 4, [3, 3, 2, 2]), (2, 4, [1, 1, 0, 0]), (0, 1, [0])):
+        staged = str(tmp_path / f"{total}")
+        feeding.stage_parts(rows.where(F.col("_row_no") < total), total, parts, staged)
+        found = [spark.read.schema("seq bigint").parquet(f"{staged}/{i + 1}").orderBy("seq").collect() for i in range(parts)]
+        assert [len(f) for f in found] == sizes
+        assert [r.seq for f in found for r in f] == [3 * i for i in range(total)]
+
+
 @pytest.mark.parametrize("folder", ["sf", "odd"])
 def test_streamed_revenue_differs_from_batch_only_by_rejected_rows(spark, request, folder):
     path = request.getfixturevalue(folder)
