@@ -118,8 +118,11 @@ def shuffle_lines(lines: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def build_replay(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write the shuffled multiplexed replay as four cumulative files, and list its
-    lines: ``table_name, slice, line, position_no``."""
-    return write_replay(spark, folder, work_dir(spark, "replay"), seed).select(
+    lines: ``table_name, slice, line, position_no``.
+
+    The files hold two and a half times the replay, so they are written with gzip,
+    which Spark's readers and streams unpack by themselves."""
+    return write_replay(spark, folder, work_dir(spark, "replay"), seed, "gzip").select(
         "table_name", "slice", "line", "position_no")
 
 
@@ -129,10 +132,12 @@ def shuffle_replay_slices(spark: SparkSession, folder: str, seed: int = DEFAULT_
     return shuffle_lines(lines, seed).select("position_no", "slice", "table_name", "line")
 
 
-def write_replay(spark: SparkSession, folder: str, target: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def write_replay(spark: SparkSession, folder: str, target: str, seed: int = DEFAULT_SEED,
+                 compression: str = "none") -> DataFrame:
     """Write the replay as four cumulative one-column CSV folders
     ``data25 .. data100`` (each a prefix of the next, part files in position
     order) and the rejected rows to ``rejects``; returns the numbered lines.
+    ``compression`` is any that Spark's CSV writer knows.
 
     Numbered lines sit in range partitions of position, so sorting within
     partitions keeps part files in global order without another shuffle.
@@ -146,7 +151,7 @@ def write_replay(spark: SparkSession, folder: str, target: str, seed: int = DEFA
     for pct in PERCENTS:
         (numbered.where(F.col("slice") <= pct).sortWithinPartitions("position_no")
          .select(payload.alias("value"))
-         .write.mode("overwrite").options(**csv_options()).csv(f"{target}/data{pct}"))
+         .write.mode("overwrite").options(**csv_options(), compression=compression).csv(f"{target}/data{pct}"))
     return numbered
 
 

@@ -1,3 +1,4 @@
+import gzip
 import os
 
 import pytest
@@ -81,6 +82,16 @@ def test_write_replay_cumulative_files(spark, sf, tmp_path):
     assert counts == expected
 
 
+def test_built_replay_files_are_whole_and_take_less_than_their_text(spark, sf, tmp_path, monkeypatch):
+    monkeypatch.setattr(P, "work_dir", lambda *_: str(tmp_path))
+    rows = sorted(P.build_replay(spark, sf).select("position_no", "slice", "line").collect())
+    for pct in P.PERCENTS:
+        files = sorted((tmp_path / f"data{pct}").glob("part*"))
+        text = b"".join(gzip.decompress(f.read_bytes()) for f in files).decode()
+        assert text.splitlines() == [r.line for r in rows if r.slice <= pct]
+        assert sum(f.stat().st_size for f in files) < len(text) / 2
+
+
 def test_roundtrip_reports_only_changed_or_rejected(spark, sf):
     diff = spark_rows(P.replay_roundtrip_diff(spark, sf))
     rejected = spark_rows(P.serialize_rejects(spark, sf))
