@@ -10,7 +10,9 @@ overlap the best one stays, if it reaches a threshold calibrated on documents
 apart from those learnt from. Spans of the rules always stay.
 
 Everything is DataFrame expressions: a document's spans are arrays in its row,
-and the trees become CASE expressions over them, so nothing is shuffled.
+and the trees become CASE expressions over them. Texts are read once; candidates
+are kept with their features, and the trees learn from all of them, equal ones
+as one example with a weight.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.documents import read_documents
+from rivulet.session import materialise
 
 # Kind and pattern, in the order that breaks ties. A match starts where the last
 # one ended or where its first run of characters starts, and runs don't give
@@ -51,6 +54,7 @@ CARD_LAYOUT = r"^[0-9]{13,19}$|^[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}$|^[0-
 CUES = r"(?i)\b(call|phone|tel|telephone|mobile|fax|dial|card|account|mail|email|contact|reach)\b"
 CONTEXT = 24  # characters looked at before a candidate
 CELL = 512  # characters for which the rules' spans are listed together
+TABLES = 400  # texts of random numbers that are learnt from besides the documents
 
 
 def _once(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -213,7 +217,7 @@ def candidates(text: Column, spans: Column) -> Column:
         confirmed = F.when(taken, same | m["found"].contains("@")).otherwise(alone)
         return F.struct(m["start"], m["end"], confirmed.alias("confirmed"),
                         taken.alias("taken"),
-                        *[c.cast("double").alias(name) for name, c in candidate_features(m).items()])
+                        *[c.alias(name) for name, c in candidate_features(m).items()])
 
     return _once(spans_by_cell(spans, F.length(text)), lambda cells: F.transform(
         F.concat(number_runs(text), addresses(text)), lambda row: F.transform(row, lambda m: describe(m, cells))))
@@ -274,35 +278,45 @@ def keep_in_rows(rows: Column, test: Callable[[Column], Column]) -> Column:
     return F.transform(rows, lambda row: F.filter(row, test))
 
 
-def fit_scorer(docs: DataFrame, sample_docs: int = 4000, precision: float = 0.98, id_col: str = "doc_id",
+def propose(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, base, found``: the rules' spans and all candidates of every document."""
+    text = F.coalesce(docs[text_col], F.lit(""))
+    ruled = docs.select(docs[id_col].alias("doc_id"), text.alias("text"), rule_spans(text).alias("base"))
+    return ruled.select("doc_id", "base", candidates(F.col("text"), F.col("base")).alias("found"))
+
+
+def fit_scorer(docs: DataFrame, precision: float = 0.98, id_col: str = "doc_id",
                text_col: str = "text") -> SpanScorer | None:
-    """Boosted trees from about ``sample_docs`` documents, drawn by a hash of the id.
+    """Boosted trees and their threshold from all documents, see ``fit_to_proposals``."""
+    return fit_to_proposals(materialise(propose(docs, id_col, text_col), "personal-data"), precision)
+
+
+def fit_to_proposals(proposed: DataFrame, precision: float = 0.98) -> SpanScorer | None:
+    """Boosted trees from the candidates of three documents in four, and a threshold from all others.
 
     The threshold is the lowest score from which ``precision`` of the best candidates
-    in a quarter of the sample, kept from training, are confirmed; parts of the
-    rules' spans, which are never added, don't count. One document in ten also
-    brings a table of random numbers, in which nothing is personal though a tenth
-    of the numbers pass the card check by chance. There is no
-    scorer where rules confirm no candidate or all of them.
+    in the other documents are confirmed; parts of the rules' spans, which are never
+    added, don't count. Tables of random numbers, in which nothing is personal though a
+    tenth of the numbers pass the card check by chance, weigh as much as one
+    for every ten documents. There is no scorer where rules confirm no candidate.
     """
-    total = docs.count()
-    place = F.pmod(F.xxhash64(docs[id_col], F.lit("sample")), F.lit(1 << 20)) / (1 << 20) * total
-    text = F.coalesce(docs[text_col], F.lit(""))
-    sample = docs.where(F.coalesce(place, F.lit(0)) < sample_docs).select(
-        text.alias("text"), (F.coalesce(place, F.lit(0)) < min(sample_docs, total) / 4).alias("apart"),
-        F.xxhash64(docs[id_col], F.lit("table")).alias("seed"))
-    tables = sample.where("pmod(seed, 10) = 0").select(number_table(F.col("seed")).alias("text"), "apart", F.lit(False).alias("real"))
-    texts = sample.select("text", "apart", F.lit(True).alias("real")).union(tables)
-    ruled = texts.select("apart", "real", "text", rule_spans(F.col("text")).alias("base"))
-    found = ruled.select("apart", "real", candidates(F.col("text"), F.col("base")).alias("found")).where("size(found) > 0").cache()
+    spark = proposed.sparkSession
+    apart = (F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(4)) == 0).alias("apart")
+    tables = propose(spark.range(TABLES).select(F.col("id").alias("doc_id"), number_table(F.xxhash64("id")).alias("text")))
+    tables = tables.select(apart, F.lit(False).alias("real"), F.lit(proposed.count() / 10 / TABLES).alias("weight"), "found").cache()
+    found = proposed.where("size(found) > 0").select(
+        apart, F.lit(True).alias("real"), F.lit(1.0).alias("weight"), "found").union(tables)
     label = (F.col("real") & F.col("c.confirmed")).cast("double").alias("label")
+    names = [c for c in found.schema["found"].dataType.elementType.elementType.names
+             if c not in ("start", "end", "confirmed", "taken")]
+    examples = (found.where("not apart").select("real", "weight", F.explode(F.flatten("found")).alias("c"))
+                     .groupBy(label, *[F.col(f"c.{name}").alias(name) for name in names])
+                     .agg(F.sum("weight").alias("weight")).cache())
     try:
-        rows = found.select("apart", "real", F.explode(F.flatten("found")).alias("c")).select("apart", "c", "c.*", label)
-        if rows.where("not apart").select("label").distinct().count() < 2:
+        if examples.select("label").distinct().count() < 2:
             return None
-        names = [c for c in rows.schema["c"].dataType.names if c not in ("start", "end", "confirmed", "taken")]
-        learner = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1)
-        model = learner.fit(VectorAssembler(inputCols=names, outputCol="features").transform(rows.where("not apart")))
+        learner = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1, weightCol="weight")
+        model = learner.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
 
         def tree(node: object) -> object:
             if node.subtreeDepth() == 0:
@@ -312,11 +326,14 @@ def fit_scorer(docs: DataFrame, sample_docs: int = 4000, precision: float = 0.98
 
         scorer = SpanScorer([(float(w), tree(t._java_obj.rootNode())) for w, t in zip(model.treeWeights, model.trees)], 0)
         whole = keep_in_rows(F.col("found"), lambda c: c["confirmed"] | ~c["taken"])
-        best = found.where("apart").select("real", F.explode(best_apart(whole, scorer)).alias("b")).select("real", "b.rank", "b.c")
-        tallies = (best.select("rank", label).groupBy(F.round(-F.col("rank"), 2).alias("score"))
-                       .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("score")).collect())
+        best = found.where("apart").select("real", "weight", F.explode(best_apart(whole, scorer)).alias("b")).select(
+            "real", "weight", "b.rank", "b.c")
+        tallies = (best.select("rank", "weight", label).groupBy(F.round(-F.col("rank"), 2).alias("score"))
+                       .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
+                       .orderBy(F.desc("score")).collect())
     finally:
-        found.unpersist()
+        examples.unpersist()
+        tables.unpersist()
     right = every = 0
     threshold = float("inf")
     for t in tallies:  # one row per distinct score of few small trees
@@ -338,23 +355,25 @@ def find_personal_data(docs: DataFrame, scorer: SpanScorer | None, id_col: str =
     ``kind:start:end`` in code points. Added spans never overlap those of the rules; numbers
     among them are cards if they pass the card check, else phones. Null and empty texts have none.
     """
-    text = F.coalesce(docs[text_col], F.lit(""))
-    ruled = docs.select(docs[id_col].alias("doc_id"), text.alias("text"), rule_spans(text).alias("base"))
+    return settle_proposals(propose(docs, id_col, text_col), scorer)
+
+
+def settle_proposals(proposed: DataFrame, scorer: SpanScorer | None) -> DataFrame:
+    """The result of ``find_personal_data`` from the spans and candidates of ``propose``."""
     spans = F.col("base")
     if scorer is not None and scorer.threshold < float("inf"):
-        free = keep_in_rows(candidates(F.col("text"), spans),
-                            lambda c: ~c["taken"] & (scorer.score(c) >= scorer.threshold))
+        free = keep_in_rows(F.col("found"), lambda c: ~c["taken"] & (scorer.score(c) >= scorer.threshold))
         spans = F.array_sort(F.concat(spans, F.transform(best_apart(free, scorer), lambda b: F.struct(
             b["start"], F.lit(len(PATTERNS)).alias("rank"), b["end"],
             F.when(b["c"]["at"] > 0, "email").when(b["c"]["checked"] > 0, "card").otherwise("phone").alias("kind")))))
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [F.size(F.array_remove(kinds, other)) for other in PATTERNS]
     counts = [(F.size("base") - n).cast("bigint").alias(f"n_{kind}") for n, kind in zip(counts, PATTERNS)]
-    return ruled.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
-                        _listed(spans).alias("spans"))
+    return proposed.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
+                           _listed(spans).alias("spans"))
 
 
 def find_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document."""
-    docs = read_documents(spark, folder)
-    return find_personal_data(docs, fit_scorer(docs))
+    proposed = materialise(propose(read_documents(spark, folder)), "personal-data")
+    return settle_proposals(proposed, fit_to_proposals(proposed))

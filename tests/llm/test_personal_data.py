@@ -3,6 +3,8 @@ import random
 import re
 import time
 
+from pyspark.sql import functions as F
+
 from rivulet.llm.personal_data import SpanScorer, find_in_documents, find_personal_data, fit_scorer
 from tests.llm.rows import LONG, documents
 
@@ -91,6 +93,13 @@ def test_time_grows_with_length(spark, sf):
         assert taken[1] < 20 * taken[0] + 5, taken
 
 
+def test_all_documents_are_learnt_from(spark):
+    # Card numbers made up for the test, in 8 of 40,000 documents.
+    text = F.when(F.col("id") % 5000 == 8, "card 4111111111111111").otherwise("none")
+    learnt = fit_scorer(spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert learnt is not None and learnt.trees
+
+
 def test_no_scorer_without_both_outcomes(spark):
     docs = documents(spark, ["no numbers", None])
     assert fit_scorer(docs) is None and fit_scorer(docs.limit(0)) is None
