stream_batch_evaluation: cut each table once and let each table's stream read its own text

Symptom: one evaluation read every source row about 23 times and took 278 stages, most of them repeats.
Evidence: the event log showed the search for the quarters' keys made twice per table (for the text and for the batch answer), lines made twice (for the rejects and for the text), one pass per quarter to write the text, and four text scans per micro-batch, one for each table.
Fix: stream and batch answer share the sliced tables, lines and rejects are read from one written copy, all text is written in one pass into folders by slice and table, and each table's stream reads only its own folders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2387 -> 1568 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 19.39 -> 6.84 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 9747 -> 6022 s, shuffle 1.77 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 114.50 -> 40.66 GB, longest task 48 -> 44 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 2007 -> 1442 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 19.06 -> 6.55 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -87,14 +87,14 @@ def _before(keys: list[str], cut: Cut) -> Column:
     return out
 
 
-def with_part(rows: DataFrame, keys: list[str], ends: list[int], out: str) -> DataFrame:
+def with_part(rows: DataFrame, keys: list[str], ends: list[int], out: str, total: int | None = None) -> DataFrame:
     """Add ``out``: how many of the positions ``ends`` a row's position has reached,
-    with rows in the order of ``keys``.
+    with rows in the order of ``keys``. ``total`` is the number of rows, if known.
 
     Only where a cut falls between rows that share a key are these rows numbered,
     with equal rows side by side.
     """
-    total = rows.count()
+    total = rows.count() if total is None else total
     inner = [e for e in ends if 0 < e < total]
     cuts = cuts_at(rows, keys, inner) if inner else []
     passed_all = F.lit(sum(e <= 0 for e in ends))

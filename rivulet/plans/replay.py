@@ -23,7 +23,7 @@ from rivulet.operators import records
 from rivulet.operators.numbering import number_rows, part_end
 from rivulet.operators.selection import with_part
 from rivulet.plans.revenue import NATION_NAME, ORDER_DAY, RETURN_FLAG
-from rivulet.session import work_dir
+from rivulet.session import materialise, work_dir
 from rivulet.sources.sinks import csv_options
 from rivulet.sources.tables import LAYOUTS, SLICE_ORDER, read_sources
 
@@ -40,10 +40,15 @@ def with_slice(table: DataFrame, tag: str) -> DataFrame:
     that a row belongs to. The quarters' first keys are looked up, so no row moves."""
     total = table.count()
     ends = [total // 4 * i + min(i, total % 4) for i in (1, 2, 3)]
-    return with_part(table, SLICE_ORDER[tag], ends, "_quarter").withColumn(
+    return with_part(table, SLICE_ORDER[tag], ends, "_quarter", total).withColumn(
         "slice", ((F.col("_quarter") + 1) * 25).cast("int")).drop("_quarter")
 
 
+def sliced_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The source tables by tag, every row with its slice."""
+    return {tag: with_slice(table, tag) for tag, table in read_sources(spark, folder).items()}
+
+
 def slice_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct source row with its slice and number of copies there."""
     out = None
@@ -88,18 +93,24 @@ def serialize_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def replay_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def replay_lines(spark: SparkSession, folder: str, tables: dict[str, DataFrame] | None = None,
+                 job: str | None = None) -> tuple[DataFrame, DataFrame]:
     """``(lines, rejects)``: every writable source row as ``table_name, slice,
     line`` (one row per copy), and the rows set aside because a value holds
-    a delimiter or line break."""
+    a delimiter or line break.
+
+    ``tables`` are the ``sliced_sources`` of ``folder`` where the caller has them. With
+    ``job`` all rows are materialised first, so that reading both makes the lines once."""
     sliced = None
-    for tag, table in read_sources(spark, folder).items():
-        part = with_slice(table, tag).select(
+    for tag, table in (tables or sliced_sources(spark, folder)).items():
+        part = table.select(
             F.lit(tag).alias("table_name"), "slice",
             csv_wrap(records.replay_payload(tag, F.col("slice"))).alias("line"),
             records.first_forbidden_column(tag).alias("column_name"),
             F.col(LAYOUTS[tag][0][0]).cast("bigint").alias("first_key"), _line_number(tag).alias("line_number"))
         sliced = part if sliced is None else sliced.unionByName(part)
+    if job:
+        sliced = materialise(sliced, job)
     lines = sliced.where(F.col("column_name").isNull()).select("table_name", "slice", "line")
     rejects = sliced.where(F.col("column_name").isNotNull()).select(
         "table_name", "first_key", "line_number", "column_name")
@@ -185,15 +196,17 @@ def replay_roundtrip_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_at_prefixes(spark: SparkSession, folder: str, nation_name: str = NATION_NAME,
-                        order_day: str = ORDER_DAY, flag: str = RETURN_FLAG) -> DataFrame:
+                        order_day: str = ORDER_DAY, flag: str = RETURN_FLAG,
+                        tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Batch answer of the one-nation, one-day query at the 25, 50, 75 and
     100 percent prefixes of every table, joining once.
 
     A joined row belongs to a prefix if all of its four rows do, that is if their
-    largest slice does.
+    largest slice does. ``tables`` are the ``sliced_sources`` of ``folder`` where the
+    caller has them.
     """
-    tables = {tag: with_slice(t, tag).withColumnRenamed("slice", f"{tag}_slice")
-              for tag, t in read_sources(spark, folder).items()}
+    tables = {tag: t.withColumnRenamed("slice", f"{tag}_slice")
+              for tag, t in (tables or sliced_sources(spark, folder)).items()}
     slices = [f"{tag}_slice" for tag in tables]
     joined = J.returned_lines(tables, nation_name=nation_name, order_day=order_day, flag=flag,
                               extra={tag: [f"{tag}_slice"] for tag in tables})

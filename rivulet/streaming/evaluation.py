@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.functions.money import discounted_price
 from rivulet.operators import joins as J
 from rivulet.operators import records
-from rivulet.plans.replay import PERCENTS, replay_lines, revenue_at_prefixes
-from rivulet.session import materialise, work_dir
+from rivulet.plans.replay import PERCENTS, replay_lines, revenue_at_prefixes, sliced_sources
+from rivulet.session import work_dir
 from rivulet.sources.sinks import changelog_csv_options
 from rivulet.sources.tables import TABLE_TAGS
 from rivulet.streaming.feeding import feed
@@ -20,13 +20,33 @@ from rivulet.streaming.running import start_running_totals
 from rivulet.streaming.table_jobs import BATCH_ORDER
 
 
+def stage_lines(lines: DataFrame, staged: str) -> None:
+    """Write replay lines as text to ``staged/slice=<slice>/table_name=<table>``, all in
+    one pass. A slice without lines has an empty file."""
+    spark = lines.sparkSession
+    # A task keeps a file open for each folder; otherwise it would sort its lines first.
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(writers)
+    spark.conf.set(writers, str(len(PERCENTS) * len(TABLE_TAGS)))
+    try:
+        lines.select("line", "slice", "table_name").write.partitionBy("slice", "table_name").text(staged)
+    finally:
+        spark.conf.set(writers, before)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for pct in PERCENTS:
+        if not fs.exists(path(f"{staged}/slice={pct}")):
+            lines.select("line").limit(0).write.text(f"{staged}/slice={pct}/table_name={TABLE_TAGS[0]}")
+
+
 def start_text_revenue(spark: SparkSession, source: str, target: str, checkpoint: str,
                        nation_name: str, order_day: str, flag: str) -> StreamingQuery:
-    """Running revenue over replay text files anywhere below ``source``, every
-    update a headerless CSV row under ``target/updates``."""
-    lines = spark.readStream.option("recursiveFileLookup", "true").text(source).select(
-        F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
-    tables = {tag: records.parse_table(lines, tag) for tag in TABLE_TAGS}
+    """Running revenue over replay text that ``stage_lines`` wrote and that arrives in
+    ``source``, every update a headerless CSV row under ``target/updates``. Each table
+    is parsed from the files of its own folders."""
+    lines = spark.readStream.text(source).select(
+        F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"), "table_name")
+    tables = {tag: records.parse_table(lines.where(F.col("table_name") == tag), tag) for tag in TABLE_TAGS}
     joined = J.returned_lines(tables, nation_name=nation_name, order_day=order_day, flag=flag,
                               extra={"lineitem": ["l_linenumber"]}, nation_copies=J.NATION_COPIES)
 
@@ -55,15 +75,14 @@ def stream_batch_evaluation(spark: SparkSession, folder: str, nation_name: str =
     they match. Rows that can't be written as lines are kept under ``rejects``;
     only they make the two differ."""
     w = work_dir(spark, "stream_batch_evaluation")
-    lines, rejects = replay_lines(spark, folder)
+    tables = sliced_sources(spark, folder)
+    lines, rejects = replay_lines(spark, folder, tables, "evaluation_lines")
     rejects.write.parquet(f"{w}/rejects")
-    lines = materialise(lines, "evaluation_lines")
-    for pct in PERCENTS:
-        lines.where(F.col("slice") == pct).select("line").write.text(f"{w}/staged/{pct}")
-    feed(spark, f"{w}/staged", f"{w}/source", [[pct] for pct in PERCENTS], lambda: start_text_revenue(
+    stage_lines(lines, f"{w}/staged")
+    feed(spark, f"{w}/staged", f"{w}/source", [[f"slice={pct}"] for pct in PERCENTS], lambda: start_text_revenue(
         spark, f"{w}/source", f"{w}/out", f"{w}/checkpoint", nation_name, order_day, flag))
     streamed = totals_at_prefixes(read_updates(spark, f"{w}/out", REVENUE_GROUP, with_batch=True))
-    batch = (revenue_at_prefixes(spark, folder, nation_name, order_day, flag)
+    batch = (revenue_at_prefixes(spark, folder, nation_name, order_day, flag, tables)
              .groupBy("pct", "c_custkey").agg(F.sum("revenue").alias("batch_revenue")))
     stream_revenue, batch_revenue = F.col("stream_revenue"), F.col("batch_revenue")
     status = (F.when(stream_revenue.isNull(), "missing").when(batch_revenue.isNull(), "extra")

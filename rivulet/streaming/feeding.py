@@ -47,7 +47,7 @@ def stage_parts(rows: DataFrame, total: int, parts: int, staged: str) -> None:
             raise OSError(f"cannot name part {i} in {staged}")
 
 
-def feed(spark: SparkSession, staged: str, source: str, runs: list[list[int]],
+def feed(spark: SparkSession, staged: str, source: str, runs: list[list[int | str]],
          start: Callable[[], StreamingQuery]) -> None:
     """Move the folders ``staged/<part>`` to ``source`` one after the other, each
     once the stream has taken in the one before. ``runs`` lists the parts of each

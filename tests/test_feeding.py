@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.plans import replay
 from rivulet.plans.payments_sql import PAYMENT_MATCH_ONCE_SQL
 from rivulet.plans.replay import revenue_at_prefixes, serialize_rejects
 from rivulet.streaming import evaluation, feeding, landing, prefixes
@@ -43,9 +44,13 @@ def test_parts_are_staged_in_one_pass(spark, tmp_path):
 
 
 @pytest.mark.parametrize("folder", ["sf", "odd"])
-def test_streamed_revenue_differs_from_batch_only_by_rejected_rows(spark, request, folder):
+def test_streamed_revenue_differs_from_batch_only_by_rejected_rows(spark, request, folder, monkeypatch):
     path = request.getfixturevalue(folder)
-    found = spark_rows(evaluation.stream_batch_evaluation(spark, path))
+    cut, with_slice = [], replay.with_slice
+    with monkeypatch.context() as m:
+        m.setattr(replay, "with_slice", lambda table, tag: cut.append(tag) or with_slice(table, tag))
+        found = spark_rows(evaluation.stream_batch_evaluation(spark, path))
+    assert cut == ["nation", "customer", "orders", "lineitem"]  # once for both answers
     batch = revenue_at_prefixes(spark, path).where("revenue is not null")
     assert len(found[found.batch_revenue.notna()]) == batch.select("pct", "c_custkey").distinct().count()
     assert (found.status == "match").any() and not (found.status == "extra").any()
@@ -53,6 +58,18 @@ def test_streamed_revenue_differs_from_batch_only_by_rejected_rows(spark, reques
         assert (found.status == "match").all()
 
 
+def test_lines_are_staged_by_slice_and_table(spark, tmp_path):
+    lines = spark.createDataFrame([("nation", 25, "1|25|nation"), ("orders", 25, "7|25|orders"), ("orders", 25, "7|25|orders"),
+                                   ("orders", 75, " é||75|orders")], "table_name string, slice int, line string")
+    evaluation.stage_lines(lines.repartition(3), str(tmp_path / "staged"))
+    found = spark.read.text(str(tmp_path / "staged"))
+    assert sorted(found.select("table_name", "slice", "value").collect()) == sorted(lines.collect())
+    for pct in replay.PERCENTS:  # each slice has a file, so that it makes up a micro-batch
+        assert list((tmp_path / "staged" / f"slice={pct}").rglob("part-*"))
+    one = found.where("table_name = 'orders'").select("value")
+    assert len(one.inputFiles()) and "PartitionFilters: [isnotnull(table_name" in one._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf", "odd"])
 def test_updates_per_prefix(spark, request, folder):
     path = request.getfixturevalue(folder)
