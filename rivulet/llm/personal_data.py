op7_personal_data: search and split only texts that can hold a match

Symptom: nearly all CPU time went into finding spans and candidates in the texts.
Evidence: stack samples showed tasks in the address pattern's character classes; each of the patterns went over every text twice, once to list matches and once to split around them, though few texts hold any.
Fix: only texts with a match are split, texts without "@" or "+" aren't searched for addresses or phone numbers, and two patterns test a character with less work.
Effect: at 0.6 GB of input CPU 1494 -> 513 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 100 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11217 -> 1415 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 6.21 GB, longest task 239 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 712 -> 370 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -34,11 +34,12 @@ from rivulet.session import materialise
 # one ended or where its first run of characters starts, and runs don't give
 # characters back, so long runs are read once.
 PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
+    "email": r"(?:\G|(?<![\w.%+-]))[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+SIGNS = {"email": "@", "phone": "+"}  # what every match of a pattern contains
 ADDRESS = r"(?<![^\s@<>])[^\s@<>]++@[^\s@<>]++"
 # Up to 19 digit groups side by side, 7 digits or more. Runs start at any group of
 # such a row and may reach beyond it, so rows that follow one another hide none.
@@ -81,21 +82,28 @@ def running_sums(values: Column) -> Column:
     return _once(values, lambda v: F.when(F.size(v) > 0, of(v)).otherwise(F.slice(v, 1, 0)))
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, sign: str | None = None) -> Column:
     """Leftmost non-overlapping matches as ``start, end, found, before, after``.
 
     Ends are exclusive; ``before`` and ``after`` are the texts up to the neighbouring matches.
+    Most texts hold none, so only those with a match are split. If every match contains
+    ``sign``, texts without it aren't searched at all.
     """
 
+    def parts(found: Column) -> Column:
+        gaps = F.when(F.size(found) > 0, F.split(text, pattern, -1))
+        return _once(gaps, lambda g: F.transform(found, lambda f, i: F.struct(
+            f.alias("found"), F.get(g, i).alias("before"), F.get(g, i + 1).alias("after"))))
+
     def place(parts: Column) -> Column:
         ends = running_sums(F.transform(parts, lambda p: F.length(p["before"]) + F.length(p["found"])))
         return F.zip_with(parts, ends, lambda p, end: F.struct(
             (end - F.length(p["found"])).alias("start"), end.alias("end"), p["found"], p["before"], p["after"]))
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return _once(F.struct(found.alias("found"), F.split(text, pattern, -1).alias("gaps")), lambda m: _once(
-        F.transform(m["found"], lambda f, i: F.struct(
-            f.alias("found"), F.get(m["gaps"], i).alias("before"), F.get(m["gaps"], i + 1).alias("after"))), place))
+    if sign:
+        found = F.when(~text.contains(sign), F.array().cast("array<string>")).otherwise(found)
+    return _once(_once(found, parts), place)
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -120,7 +128,7 @@ def is_valid(kind: str, found: Column) -> Column:
 
 
 def _spans_of(text: Column, kind: str, rank: int) -> Column:
-    return F.transform(F.filter(matches(text, PATTERNS[kind]), lambda m: is_valid(kind, m["found"])),
+    return F.transform(F.filter(matches(text, PATTERNS[kind], SIGNS.get(kind)), lambda m: is_valid(kind, m["found"])),
                        lambda m: F.struct(m["start"], F.lit(rank).alias("rank"), m["end"], F.lit(kind).alias("kind")))
 
 
@@ -194,7 +202,7 @@ def number_runs(text: Column) -> Column:
 
 def addresses(text: Column) -> Column:
     """Words with an ``@`` inside, each in an array of its own."""
-    return F.transform(matches(text, ADDRESS), lambda m: F.array(F.struct(
+    return F.transform(matches(text, ADDRESS, "@"), lambda m: F.array(F.struct(
         m["start"], m["end"], m["found"], F.right(m["before"], F.lit(CONTEXT)).alias("before"),
         F.left(m["after"], F.lit(3)).alias("after"))))
 

@@ -5,7 +5,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from rivulet.llm.personal_data import SpanScorer, find_in_documents, find_personal_data, fit_scorer
+from rivulet.llm.personal_data import SpanScorer, find_in_documents, find_personal_data, fit_scorer, matches
 from tests.llm.rows import LONG, documents
 
 RULES = {
@@ -51,6 +51,15 @@ def test_rules_on_odd_texts(spark):
     check(rows, texts)
 
 
+def test_only_texts_with_the_sign_are_searched(spark):
+    texts = [None, "", "a1", "@", "a1@b22", "1@"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select(
+        "i", matches(F.col("text"), "[0-9]+", "@").alias("found")).orderBy("i").collect()
+    assert rows[0].found is None
+    assert [[tuple(m) for m in r.found] for r in rows[1:]] == [
+        [], [], [], [(1, 2, "1", "a", "@b"), (4, 6, "22", "@b", "")], [(0, 1, "1", "", "@")]]
+
+
 def test_trees_add_spans_and_keep_those_of_the_rules(spark):
     docs = documents(spark, ["call 555 010 9999 or +1 555 010 9999"])
     always = SpanScorer([(1.0, ("digits", 8.0, 0.0, 1.0))], 0.5)
