@@ -76,13 +76,13 @@ def start_text_landing(spark: SparkSession, source: str, target: str, checkpoint
         reader = reader.option("maxFilesPerTrigger", str(max_files))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # both outputs read it
+        checked = records.check_text_rows(batch, tag).persist()  # both outputs read it
         try:
-            rows, rejects = records.split_text_rows(batch, tag)
+            rows, rejects = records.split_text_rows(checked, tag)
             _write(rows, f"{target}/{tag}", batch_id)
             _write(rejects, f"{target}/quarantine/table_name={tag}", batch_id)
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
     return (reader.text(source).writeStream.foreachBatch(land)
             .option("checkpointLocation", f"{checkpoint}/{tag}").trigger(availableNow=True).start())

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.operators import records
 from rivulet.plans import replay
 from rivulet.plans.payments_sql import PAYMENT_MATCH_ONCE_SQL
 from rivulet.plans.replay import revenue_at_prefixes, serialize_rejects
@@ -80,6 +81,17 @@ def test_updates_per_prefix(spark, request, folder):
     assert (last.updates, last.late_updates, last.customers) == (len(updates), 0, updates.c_custkey.nunique())
 
 
+def test_text_lines_are_checked_once_for_both_outputs(spark):
+    lines = spark.createDataFrame([("1|A|2||",), ("",), ("|B|2||",), ("2||||",), ("3|C|x||",)], "value string")
+    checked = records.check_text_rows(lines, "nation").persist()
+    rows, rejects = records.split_text_rows(checked, "nation")
+    for found in (rows, rejects):  # what stands before the stored lines is worked out for each output
+        assert "RLIKE" not in found._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+    assert sorted(map(tuple, rows.collect())) == [(1, "A", 2, None), (2, None, None, None)]
+    assert sorted(r.value for r in rejects.collect()) == ["", "3|C|x||", "|B|2||"]
+    checked.unpersist()
+
+
 def test_text_rows_load_or_are_kept_aside(spark, tmp_path):
     texts = {
         "nation": "3|CANADA|1||\n|NO KEY|1||\n4|FOUR|x||\n\n5|FIVE|1|open\n6|SIX|1|a|b|\n7| SEVEN |2|ok|\n",
